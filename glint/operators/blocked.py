@@ -278,21 +278,6 @@ def pairs_above(
     )
 
 
-def probe_cells_expr(vec: Column, centroids: list[list[float]], nprobe: int) -> Column:
-    """The ``nprobe`` cells whose centroid has the highest cosine with ``vec`` (ties to the lower cell)."""
-    n = len(centroids)
-    cnorms = [math.sqrt(sum(float(x) * float(x) for x in c)) for c in centroids]
-    vnorm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    scored = []
-    for i, c in enumerate(centroids):
-        arr = F.array(*[F.lit(float(x)) for x in c])
-        d = F.aggregate(F.zip_with(vec, arr, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda acc, x: acc + x)
-        cos = F.when(F.lit(cnorms[i]) > 0, d / (vnorm * F.lit(cnorms[i])))
-        scored.append(F.struct(F.coalesce(-cos, F.lit(float("inf"))).alias("neg"), F.lit(i).alias("cell")))
-    ordered = F.array_sort(F.array(*scored))
-    return F.transform(F.slice(ordered, 1, min(nprobe, n)), lambda s: s["cell"])
-
-
 def cell_grid(
     queries: DataFrame,
     corpus: DataFrame,
