@@ -22,6 +22,7 @@ from glint.operators import search as sr
 from glint.operators.changes import upserted_table
 from glint.session import Workspace
 from glint.sources.tables import read_table
+from glint.plans.vectors import PUBLISHED_VECTORS_CTE
 
 DEFAULT_FILTER = '{"label >=": 2, "label <": 5}'
 
@@ -333,3 +334,63 @@ def answer_search_requests(spark: SparkSession, root: str) -> DataFrame:
         "hits_with_records",
     )
     return written.select("request_id", "index_name", "rank", "item_key", "score")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----------------
+
+
+# The default query: smallest request_id that sets only a usable 64-element vector.
+DEFAULT_QUERY_CTE = """
+q AS (
+  SELECT query_vector::DOUBLE[] AS qv FROM search_requests WHERE request_id = (
+    SELECT min(request_id) FROM search_requests
+    WHERE query_vector IS NOT NULL AND (query_text IS NULL OR trim(query_text) = '') AND query_image IS NULL
+      AND len(query_vector) = 64
+      AND NOT list_bool_or(list_transform(query_vector, lambda x: x IS NULL OR isnan(x) OR isinf(x)))
+      AND NOT list_bool_and(list_transform(query_vector, lambda x: x = 0))))
+"""
+
+ALL_SCORES_SQL = f"""
+WITH {PUBLISHED_VECTORS_CTE}, {DEFAULT_QUERY_CTE}
+SELECT item_key, list_dot_product(qv, embedding::DOUBLE[]) AS dot,
+       list_dot_product(qv, embedding::DOUBLE[]) / (sqrt(list_dot_product(qv, qv)) * norm) AS cosine
+FROM published, q
+"""
+
+NEAREST_TEN_SQL = f"""
+WITH {PUBLISHED_VECTORS_CTE}, {DEFAULT_QUERY_CTE},
+scored AS (
+  SELECT item_key, list_dot_product(qv, embedding::DOUBLE[]) / (sqrt(list_dot_product(qv, qv)) * norm) AS score
+  FROM published, q),
+top AS (SELECT row_number() OVER (ORDER BY score DESC, item_key) AS rank, item_key, score FROM scored
+        ORDER BY score DESC, item_key LIMIT 10),
+attrs AS (SELECT DISTINCT image_id, label, lower(trim(split)) AS split FROM images)
+SELECT rank::INTEGER AS rank, item_key, score, label, split FROM top LEFT JOIN attrs ON attrs.image_id = top.item_key
+"""
+
+SIMILAR_TO_FIRST_ITEM_SQL = f"""
+WITH {PUBLISHED_VECTORS_CTE},
+q AS (SELECT embedding::DOUBLE[] AS qv FROM published ORDER BY item_key LIMIT 1),
+scored AS (SELECT item_key, list_dot_product(qv, embedding::DOUBLE[]) / norm AS score FROM published, q),
+top AS (SELECT row_number() OVER (ORDER BY score DESC, item_key) AS rank, item_key, score FROM scored
+        ORDER BY score DESC, item_key LIMIT 10),
+imgs AS (SELECT DISTINCT image_id, label, lower(trim(split)) AS split,
+                CASE WHEN image IS NULL THEN NULL ELSE md5(image) END AS image_md5 FROM images)
+SELECT rank::INTEGER AS rank, item_key, score AS similarity_score, imgs.label, class_name, split, image_md5
+FROM top LEFT JOIN imgs ON imgs.image_id = top.item_key LEFT JOIN label_names USING (label)
+"""
+
+SAMPLED_DEMO_SQL = f"""
+WITH {PUBLISHED_VECTORS_CTE}, {DEFAULT_QUERY_CTE},
+idx AS (
+  SELECT row_number() OVER (ORDER BY image_id) - 1 AS row_index, image_id FROM (SELECT DISTINCT image_id FROM images)),
+draws AS (
+  SELECT ('0x' || substr(md5('0:' || range::VARCHAR), 1, 8))::BIGINT % (SELECT count(*) FROM idx) AS position
+  FROM range(100)),
+drawn AS (SELECT image_id AS item_key, count(*) AS n_draws FROM draws JOIN idx ON idx.row_index = draws.position
+          GROUP BY image_id),
+scored AS (SELECT item_key, n_draws, list_dot_product(qv, embedding::DOUBLE[]) / norm AS score
+           FROM published JOIN drawn USING (item_key), q)
+SELECT row_number() OVER (ORDER BY score DESC, item_key)::INTEGER AS rank, item_key, n_draws, score
+FROM scored ORDER BY score DESC, item_key LIMIT 5
+"""

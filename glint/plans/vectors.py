@@ -81,3 +81,59 @@ def append_vector_batches(spark: SparkSession, root: str) -> DataFrame:
         if written != expected:
             raise RuntimeError(f"vector table holds {written} rows after appending {expected}")
     return report.select("batch_day", F.col("n_rows").cast("bigint"), F.col("n_total").cast("bigint"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----------------
+
+# The published vectors as a SQL common table expression.
+PUBLISHED_VECTORS_CTE = """
+latest AS (
+  SELECT item_key, embedding, embedded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_key ORDER BY embedded_at DESC) AS rn
+    FROM image_vectors WHERE encoder_id = 'vis-enc-64a') WHERE rn = 1),
+checked AS (
+  SELECT *, sqrt(list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[])) AS norm FROM latest
+  WHERE embedding IS NOT NULL AND len(embedding) = 64
+    AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x)))),
+published AS (
+  SELECT item_key, embedding, norm, embedded_at FROM checked
+  WHERE norm > 0 AND item_key IN (SELECT image_id FROM images))
+"""
+
+VECTOR_STATUS_COUNTS_SQL = """
+SELECT encoder_id, status, count(*) AS n_rows FROM (
+  SELECT encoder_id, CASE
+    WHEN embedding IS NULL THEN 'null_vector'
+    WHEN len(embedding) <> 64 THEN 'wrong_length'
+    WHEN list_bool_or(list_transform(embedding, lambda x: x IS NULL)) THEN 'null_element'
+    WHEN list_bool_or(list_transform(embedding, lambda x: isnan(x) OR isinf(x))) THEN 'non_finite'
+    WHEN list_bool_and(list_transform(embedding, lambda x: x = 0)) THEN 'zero_norm'
+    ELSE 'ok' END AS status
+  FROM image_vectors)
+GROUP BY ALL
+"""
+
+PUBLISHED_VECTORS_SQL = f"WITH {PUBLISHED_VECTORS_CTE} SELECT * FROM published"
+
+UNIT_VECTORS_SQL = f"""
+WITH {PUBLISHED_VECTORS_CTE}
+SELECT item_key, list_transform(embedding, lambda x: (x::DOUBLE / norm)::FLOAT) AS unit, norm FROM published
+"""
+
+VECTORS_WITH_IMAGES_SQL = """
+SELECT item_key, encoder_id, embedded_at, embedding FROM image_vectors
+WHERE item_key IN (SELECT image_id FROM images)
+"""
+
+JOIN_COVERAGE_SQL = """
+SELECT
+  (SELECT count(*) FROM image_vectors) AS n_vector_rows,
+  (SELECT count(DISTINCT item_key) FROM image_vectors) AS n_vector_keys,
+  (SELECT count(*) FROM images) AS n_image_rows,
+  (SELECT count(DISTINCT image_id) FROM images) AS n_image_ids,
+  (SELECT count(*) FROM image_vectors WHERE item_key IN (SELECT image_id FROM images)) AS n_joined_rows,
+  (SELECT count(DISTINCT item_key) FROM image_vectors
+     WHERE item_key NOT IN (SELECT image_id FROM images)) AS n_keys_without_image,
+  (SELECT count(DISTINCT image_id) FROM images
+     WHERE image_id NOT IN (SELECT item_key FROM image_vectors)) AS n_images_without_vector
+"""
