@@ -346,3 +346,47 @@ def count_passing(
         _count, "filters_json string, n_passing bigint"
     )
     return partial.groupBy("filters_json").agg(F.sum("n_passing").cast("bigint").alias("n_passing"))
+
+
+def count_passing_by_cell(
+    filters: DataFrame,
+    corpus: DataFrame,
+    n_cells: int,
+    filter_columns: Mapping[str, str] = flt.SEARCH_COLUMNS,
+    filters_per_block: int = 1024,
+    corpus_rows_per_block: int = 65536,
+) -> DataFrame:
+    """filters_json, passing (array<bigint> of length n_cells): vectors per cell passing each filter.
+
+    A NULL filter passes everything. Partial counts per block are summed
+    element by element.
+    """
+    nf = filters.count()
+    nc = corpus.count()
+    l, r = hash_grid(
+        filters.select("filters_json"), corpus.select("key", "label", "split", "cell"), "filters_json", "key",
+        n_blocks(nf, filters_per_block), n_blocks(nc, corpus_rows_per_block),
+    )
+
+    def _count(fdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
+        cols = _corpus_columns(cdf)
+        cells = cdf["cell"].to_numpy(dtype=np.int64) if len(cdf) else np.zeros(0, dtype=np.int64)
+        texts, counts = [], []
+        for text in fdf["filters_json"]:
+            if len(cdf):
+                mask = flt.numpy_mask(flt.parse_filter(text, filter_columns), cols)
+                c = np.bincount(cells[mask], minlength=n_cells)[:n_cells]
+            else:
+                c = np.zeros(n_cells, dtype=np.int64)
+            texts.append(text)
+            counts.append(c.astype(np.int64))
+        return pd.DataFrame({"filters_json": pd.Series(texts, dtype=object), "passing": counts})
+
+    partial = l.groupBy("_lb", "_rb").cogroup(r.groupBy("_lb", "_rb")).applyInPandas(
+        _count, "filters_json string, passing array<bigint>"
+    )
+    exploded = partial.select("filters_json", F.posexplode("passing").alias("cell", "n"))
+    per_cell = exploded.groupBy("filters_json", "cell").agg(F.sum("n").alias("n"))
+    return per_cell.groupBy("filters_json").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("cell", "n"))), lambda e: e["n"]).alias("passing")
+    )

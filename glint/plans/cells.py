@@ -165,10 +165,16 @@ def build_vector_index(spark: SparkSession, root: str, n_cells: int = 16) -> Dat
     return table
 
 
-def search_ivf_probe(spark: SparkSession, root: str, nprobe: int = 4, n_cells: int = 16) -> DataFrame:
-    """Top-k per valid vector request, probing only the nprobe nearest k-means cells of the built index."""
+def search_ivf_probe(
+    spark: SparkSession, root: str, nprobe: int = 4, n_cells: int = 16, fill: float | None = 2.0
+) -> DataFrame:
+    """Top-k per valid vector request, probing only the nearest k-means cells of the built index.
+
+    A request probes its nprobe nearest cells, widened (nearest first) until
+    the probed cells hold ``fill`` × k vectors, so a large k is not starved.
+    """
     table, cents = build_index(spark, root, n_cells)
     queries = rq.vector_queries(read_table(spark, root, "search_requests"), read_table(spark, root, "vector_indexes"))
     corpus = table.select(F.col("item_key").alias("key"), F.col("embedding").alias("vec"), "norm", "cell", "label", "split")
-    hits = cl.ivf_search(queries, corpus, cents, nprobe)
+    hits = cl.ivf_search(queries, corpus, cents, nprobe, fill)
     return hits.select(F.col("qid").alias("request_id"), "rank", F.col("key").alias("item_key"), "score")
