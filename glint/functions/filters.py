@@ -123,10 +123,14 @@ def _compare(col: Column, op: str, value) -> Column:
 
 
 def predicate(clauses: list[Clause], columns: Mapping[str, Column]) -> Column:
-    """A Spark predicate: every clause holds; NULL never passes."""
+    """A Spark predicate for ``where``: every clause holds; NULL never passes.
+
+    Plain comparisons are kept (a NULL comparison filters the row out), so
+    the optimizer can push them into the scan.
+    """
     if not clauses:
         return F.lit(True)
-    parts = [F.coalesce(_compare(columns[c.column], c.op, c.value), F.lit(False)) for c in clauses]
+    parts = [_compare(columns[c.column], c.op, c.value) for c in clauses]
     return reduce(lambda a, b: a & b, parts)
 
 

@@ -186,7 +186,7 @@ def filter_images(images: DataFrame, filter_json: str) -> DataFrame:
     clauses = flt.parse_filter(filter_json, flt.IMAGE_COLUMNS)
     base = images.select("image_id", "label", normalized_split().alias("split"))
     cond = flt.predicate(clauses, {"image_id": F.col("image_id"), "label": F.col("label"), "split": F.col("split")})
-    return base.where(cond).dropDuplicates(["image_id"])
+    return base.where(cond).distinct()
 
 
 def fetch_by_ids(images: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

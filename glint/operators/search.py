@@ -29,13 +29,17 @@ class SearchError(ValueError):
 
 
 def image_attributes(images: DataFrame) -> DataFrame:
-    """One row per image_id (exact repeats collapse): label, split as stored and normalized."""
+    """One row per image_id (exact repeats collapse): label, split as stored and normalized.
+
+    Repeated records are exact copies, so a distinct over the selected
+    columns keeps one row per image_id and lets filters on label pass below it.
+    """
     return images.select(
         "image_id",
         "label",
         F.col("split").alias("split_raw"),
         F.lower(F.trim("split")).alias("split"),
-    ).dropDuplicates(["image_id"])
+    ).distinct()
 
 
 def search_corpus(published: DataFrame, images: DataFrame) -> DataFrame:
@@ -110,6 +114,13 @@ def top_k(df: DataFrame, k: int, score: str = "score", key: str = "item_key") ->
     return best.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def materialize_small(df: DataFrame, n_rows: int) -> DataFrame:
+    """Compute a result of at most ``n_rows`` rows once and keep it as a local relation."""
+    check_k(n_rows)
+    rows = df.limit(n_rows).collect()
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def search_vector(
     published: DataFrame,
     q: Sequence[float],
