@@ -23,11 +23,6 @@ SPLITS = ("train", "validation", "test")
 LIBRARY_ROOT = "/mnt/media/photo_library/"
 
 
-def distinct_images(images: DataFrame) -> DataFrame:
-    """Exact repeated records collapse to one (rows equal in image_id are copies)."""
-    return images.dropDuplicates(["image_id"])
-
-
 def normalized_split(col: str = "split"):
     return F.lower(F.trim(F.col(col)))
 
@@ -46,8 +41,12 @@ def decoded(images: DataFrame, image_col: str = "image") -> DataFrame:
 
 
 def decode_report(images: DataFrame) -> DataFrame:
-    """image_id, width, height, n_channels, pixels_md5, error per distinct image."""
-    d = decoded(distinct_images(images))
+    """image_id, width, height, n_channels, pixels_md5, error per distinct image.
+
+    Results are computed per stored row and then deduplicated, so repeated
+    records never move image bytes through a shuffle.
+    """
+    d = decoded(images)
     return d.select(
         "image_id",
         "width",
@@ -57,12 +56,12 @@ def decode_report(images: DataFrame) -> DataFrame:
             "pixels_md5"
         ),
         F.col("decode_error").alias("error"),
-    )
+    ).distinct()
 
 
 def decoded_pixels(images: DataFrame) -> DataFrame:
-    """Decodable images as image_id, width, height, channels, pixels (binary)."""
-    d = decoded(distinct_images(images)).where(F.col("decode_error").isNull())
+    """Decodable stored rows as image_id, width, height, channels, pixels (binary), image."""
+    d = decoded(images).where(F.col("decode_error").isNull())
     return d.select(
         "image_id", "width", "height", "channels", pnm.pixel_bytes("image", F.col("header_len")).alias("pixels"),
         "image",
@@ -78,14 +77,14 @@ def reencode(images: DataFrame) -> DataFrame:
         F.length(raw).cast("bigint").alias("n_bytes"),
         F.md5(raw).alias("image_md5"),
         (raw == F.col("image")).alias("same_as_stored"),
-    )
+    ).distinct()
 
 
 def grey_grids(images: DataFrame, grid: int = 8, center: float = 128.0, spread: float = 256.0) -> DataFrame:
     """image_id, pixels (grid² floats), error for every decodable distinct image."""
-    d = decoded(distinct_images(images)).where(F.col("decode_error").isNull()).select("image_id", "image")
+    d = decoded(images).where(F.col("decode_error").isNull()).select("image_id", "image")
     g = d.select("image_id", pnm.grey_grid("image", grid, center, spread).alias("g"))
-    return g.select("image_id", F.col("g.pixels").alias("pixels"), F.col("g.error").alias("error"))
+    return g.select("image_id", F.col("g.pixels").alias("pixels"), F.col("g.error").alias("error")).distinct()
 
 
 def embed_pixels(images: DataFrame, key: str = "image_id") -> DataFrame:
@@ -93,30 +92,59 @@ def embed_pixels(images: DataFrame, key: str = "image_id") -> DataFrame:
 
     ``error`` is a decode error or not_divisible; embedded rows have it NULL.
     """
-    d = images.dropDuplicates([key]).select(F.col(key).alias("item_key"), "image")
+    d = images.select(F.col(key).alias("item_key"), "image")
     g = d.select("item_key", pnm.grey_grid("image").alias("g"))
     return g.select(
         "item_key",
         F.col("g.pixels").alias("embedding"),
         F.when(F.col("g.error").isNull(), vf.norm("g.pixels")).alias("norm"),
         F.col("g.error").alias("error"),
-    )
+    ).distinct()
 
 
 def ingest(images: DataFrame, label_names: DataFrame) -> DataFrame:
-    """Distinct image records with decode outcome, label check, normalized split and a reason.
+    """One row per image_id with its checks: label, class_name, split_norm, n_bytes, image_md5, reason.
 
     ``reason`` is the first of undecodable, bad_label, bad_split, or NULL.
+    Checks run per stored row; the small results are then deduplicated.
     """
     names = label_names.select("label", "class_name")
-    d = decoded(distinct_images(images)).join(names, "label", "left")
     split = normalized_split()
     reason = (
         F.when(F.col("decode_error").isNotNull(), "undecodable")
         .when(F.col("class_name").isNull(), "bad_label")
         .when(~F.coalesce(split.isin(*SPLITS), F.lit(False)), "bad_split")
     )
-    return d.withColumn("split_norm", split).withColumn("reason", reason)
+    d = decoded(images).join(names, "label", "left")
+    return d.select(
+        "image_id", "label", "class_name", split.alias("split_norm"),
+        F.length("image").cast("bigint").alias("n_bytes"), md5_or_null("image").alias("image_md5"),
+        reason.alias("reason"),
+    ).distinct()
+
+
+MAX_BROADCAST_KEYS = 5_000_000
+
+
+def one_copy_per_id(images: DataFrame, key: str = "image_id") -> DataFrame:
+    """Stored rows with exact repeats removed, moving only the repeated rows through a shuffle.
+
+    Ids stored more than once are found from the keys alone. When their
+    number is within ``MAX_BROADCAST_KEYS`` they are broadcast: rows of other
+    ids pass through untouched and only repeated rows are deduplicated.
+    Beyond that bound every row is deduplicated by key.
+    """
+    repeated = images.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+    n_repeated = repeated.count()
+    if n_repeated == 0:
+        return images
+    if n_repeated > MAX_BROADCAST_KEYS:
+        return images.dropDuplicates([key])
+    marked = F.broadcast(repeated.withColumn("_repeated", F.lit(True)))
+    tagged = images.join(marked, key, "left")
+    single = tagged.where(F.col("_repeated").isNull()).drop("_repeated")
+    copies = tagged.where(F.col("_repeated").isNotNull()).drop("_repeated").dropDuplicates([key])
+    return single.unionByName(copies)
 
 
 def dense_index(ids: DataFrame, key: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
@@ -174,11 +202,11 @@ def sample_with_replacement(images: DataFrame, n: int = 100, seed: int = 0) -> D
 def read_split(images: DataFrame, split: str = "train") -> DataFrame:
     if split not in SPLITS:
         raise ValueError(f"unknown split {split}")
-    rows = distinct_images(images.where(normalized_split() == split))
+    rows = images.where(normalized_split() == split)
     return rows.select(
         "image_id", "dataset", F.lit(split).alias("split"), "label", "format", md5_or_null("image").alias("image_md5"),
         "ingested_at",
-    )
+    ).distinct()
 
 
 def filter_images(images: DataFrame, filter_json: str) -> DataFrame:
@@ -192,14 +220,14 @@ def filter_images(images: DataFrame, filter_json: str) -> DataFrame:
 def fetch_by_ids(images: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Image records for wanted ids (each once, however often wanted)."""
     ids = wanted.select(F.col(key).alias("image_id"))
-    return distinct_images(images.join(ids, "image_id", "left_semi")).select(
+    return images.join(ids, "image_id", "left_semi").select(
         "image_id", "label", "split", md5_or_null("image").alias("image_md5")
-    )
+    ).distinct()
 
 
 def decode_outcomes(images: DataFrame) -> DataFrame:
     """dataset, outcome, format_agrees, n_images."""
-    d = decoded(distinct_images(images))
+    d = decoded(images)
     outcome = F.coalesce(F.col("decode_error"), F.lit("ok"))
     fmt = F.upper(F.col("format"))
     agrees = F.coalesce(
@@ -208,7 +236,8 @@ def decode_outcomes(images: DataFrame) -> DataFrame:
         F.lit(False),
     )
     return (
-        d.select("dataset", outcome.alias("outcome"), agrees.alias("format_agrees"))
+        d.select("image_id", "dataset", outcome.alias("outcome"), agrees.alias("format_agrees"))
+        .distinct()
         .groupBy("dataset", "outcome", "format_agrees")
         .agg(F.count(F.lit(1)).alias("n_images"))
     )

@@ -28,9 +28,9 @@ def service_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def join_service_hits_to_images(spark: SparkSession, root: str) -> DataFrame:
     """Service hits with their image record and class name; hits without an image are dropped, ranks kept."""
     hits = rs.hits(read_table(spark, root, "search_responses"))
-    images = im.distinct_images(read_table(spark, root, "images")).select(
+    images = read_table(spark, root, "images").select(
         F.col("image_id").alias("item_key"), "label", "split", im.md5_or_null("image").alias("image_md5")
-    )
+    ).distinct()
     names = read_table(spark, root, "label_names").select("label", "class_name")
     return hits.join(images, "item_key").join(names, "label", "left").select(
         "request_id", "rank", "item_key", "similarity_score", "label", "class_name", "split", "image_md5"

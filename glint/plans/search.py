@@ -87,12 +87,10 @@ def similar_to_item(spark: SparkSession, root: str, item_key: int | None = None,
     # Late materialization: only the k hit keys reach the image scan, so row
     # groups without a hit are skipped and their bytes are never read.
     keys = [r["item_key"] for r in hits.select("item_key").collect()]
-    images = im.distinct_images(
-        read_table(spark, root, "images").where(F.col("image_id").isin(keys))
-    ).select(
+    images = read_table(spark, root, "images").where(F.col("image_id").isin(keys)).select(
         F.col("image_id").alias("item_key"), "label", F.lower(F.trim("split")).alias("split"),
         im.md5_or_null("image").alias("image_md5"),
-    )
+    ).distinct()
     names = read_table(spark, root, "label_names").select("label", "class_name")
     return (
         hits.join(images, "item_key", "left")
