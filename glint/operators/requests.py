@@ -97,13 +97,17 @@ def validate(requests: DataFrame, indexes: DataFrame) -> DataFrame:
 
 
 def vector_queries(
-    requests: DataFrame, indexes: DataFrame, index_names: tuple[str, ...] = ("gallery_images", "gallery_images_dot")
+    requests: DataFrame,
+    indexes: DataFrame,
+    index_names: tuple[str, ...] = ("gallery_images", "gallery_images_dot"),
+    validated: DataFrame | None = None,
 ) -> DataFrame:
     """Valid vector requests on the given indexes as a query frame.
 
     Columns: qid, qvec, k, metric, filters_json, requested_at, columns.
+    ``validated`` is the output of ``validation`` when it was already computed.
     """
-    v = validation(requests, indexes)
+    v = validated if validated is not None else validation(requests, indexes)
     return v.where(
         F.col("valid") & (F.col("query_kind") == "vector") & F.col("index_name").isin(*index_names)
     ).select(

@@ -228,8 +228,11 @@ def caption_corpus(spark: SparkSession, root: str, require_image: bool = True) -
     ).where(F.col("norm") > 0)
 
 
-def text_queries(requests: DataFrame, indexes: DataFrame, index_names=("gallery_captions",)) -> DataFrame:
-    v = rq.validation(requests, indexes)
+def text_queries(
+    requests: DataFrame, indexes: DataFrame, index_names=("gallery_captions",),
+    validated: DataFrame | None = None,
+) -> DataFrame:
+    v = validated if validated is not None else rq.validation(requests, indexes)
     q = v.where(F.col("valid") & (F.col("query_kind") == "text") & F.col("index_name").isin(*index_names))
     q = cap.embed_texts(q, "query_text").where(F.col("n_tokens") > 0)
     return q.select(
@@ -239,8 +242,11 @@ def text_queries(requests: DataFrame, indexes: DataFrame, index_names=("gallery_
     )
 
 
-def image_queries(requests: DataFrame, indexes: DataFrame, index_names=("gallery_pixels",)) -> DataFrame:
-    v = rq.validation(requests, indexes)
+def image_queries(
+    requests: DataFrame, indexes: DataFrame, index_names=("gallery_pixels",),
+    validated: DataFrame | None = None,
+) -> DataFrame:
+    v = validated if validated is not None else rq.validation(requests, indexes)
     q = v.where(F.col("valid") & (F.col("query_kind") == "image") & F.col("index_name").isin(*index_names))
     q = q.withColumn("g", pnm.grey_grid("query_image"))
     q = q.where(F.col("g.error").isNull()).where(~vf.is_zero("g.pixels"))
@@ -312,16 +318,17 @@ def answer_search_requests(spark: SparkSession, root: str) -> DataFrame:
     """
     ws = Workspace(spark, "answer_search_requests")
     requests, indexes = _requests(spark, root)
-    checked = ws.write(rq.validation(requests, indexes).drop("query_image"), "validated")
+    checked = ws.write(rq.validation(requests, indexes), "validated")
     ws.write(checked.where(~F.col("valid")).select("request_id", "index_name", "reason"), "rejections")
     parts = []
-    image_q = rq.vector_queries(requests, indexes, ("gallery_images", "gallery_images_dot"))
+    image_q = rq.vector_queries(requests, indexes, ("gallery_images", "gallery_images_dot"), checked)
     parts.append(sr.batch_search(image_q, _search_corpus(spark, root)))
-    direct_q = rq.vector_queries(requests, indexes, ("gallery_direct",))
+    direct_q = rq.vector_queries(requests, indexes, ("gallery_direct",), checked)
     parts.append(sr.batch_search(direct_q, direct_corpus(spark, root, upserted_table(spark, root))))
-    caption_q = text_queries(requests, indexes)
-    parts.append(sr.batch_search(caption_q, caption_corpus(spark, root, require_image=False).drop("key").withColumnRenamed("caption_id", "key")))
-    pixel_q = image_queries(requests, indexes)
+    caption_q = text_queries(requests, indexes, validated=checked)
+    captions = caption_corpus(spark, root, require_image=False).drop("key").withColumnRenamed("caption_id", "key")
+    parts.append(sr.batch_search(caption_q, captions))
+    pixel_q = image_queries(requests, indexes, validated=checked)
     parts.append(sr.batch_search(pixel_q, pixel_corpus(spark, root)))
     hits = parts[0]
     for p in parts[1:]:
