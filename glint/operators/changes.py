@@ -116,13 +116,27 @@ def upserted_table(spark: SparkSession, root: str) -> DataFrame:
     return apply_upserts(base, read_table(spark, root, "vector_changes"))
 
 
+def max_version_before(changes: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFrame:
+    """Adds ``max_before``: the highest commit_version among rows of the same key that arrived earlier.
+
+    A key's rows are split by arrival hour: each (key, hour) keeps its own
+    running maximum, and a prefix maximum over the key's earlier hours (one
+    row per hour) is added. No task ever holds all rows of one key, so a key
+    with a large share of the feed is spread over many tasks.
+    """
+    arrival = F.unix_micros(F.col("arrived_at"))
+    c = changes.withColumn("_t", arrival).withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_micros)))
+    per_bucket = c.groupBy("item_key", "_bucket").agg(F.max("commit_version").alias("_bmax"))
+    earlier_buckets = Window.partitionBy("item_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.withColumn("_prev", F.max("_bmax").over(earlier_buckets)).drop("_bmax")
+    earlier_rows = Window.partitionBy("item_key", "_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    c = c.withColumn("_inside", F.max("commit_version").over(earlier_rows)).join(prefix, ["item_key", "_bucket"])
+    return c.withColumn("max_before", F.greatest("_inside", "_prev")).drop("_t", "_bucket", "_inside", "_prev")
+
+
 def feed_quality(changes: DataFrame, dim: int = DIMENSION) -> DataFrame:
     """Per lower-cased change_type: rows, replays, case variants, late, out-of-order and bad vectors."""
-    arrival = F.unix_micros(F.col("arrived_at"))
-    earlier = Window.partitionBy("item_key").orderBy(arrival).rangeBetween(Window.unboundedPreceding, -1)
-    c = changes.withColumn("ct", F.lower("change_type")).withColumn(
-        "max_before", F.max("commit_version").over(earlier)
-    )
+    c = max_version_before(changes).withColumn("ct", F.lower("change_type"))
     late = F.col("arrived_at") > (F.col("commit_ts") + F.expr("INTERVAL 1 HOUR"))
     bad = (F.col("ct") != "delete") & (F.col("embedding").isNull() | (F.size("embedding") != dim))
     return c.groupBy(F.col("ct").alias("change_type")).agg(
