@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glint.operators import images as im
 from glint.operators import publish
+from glint.operators import requests as rq
 from glint.operators import responses as rs
 from glint.plans.search import search_batch_hits
 from glint.session import Workspace
@@ -55,3 +56,27 @@ def compare_service_to_exact(spark: SparkSession, root: str) -> DataFrame:
     return per_request.join(k, "request_id").where(F.col("k") > 0).select(
         "request_id", "k", "n_service", "n_common", (F.col("n_common") / F.col("k")).alias("overlap"), "n_unknown"
     )
+
+
+def answer_quality_by_client(spark: SparkSession, root: str) -> DataFrame:
+    """Per client: requests sent, rejected, answered by the service, and agreement with exact search.
+
+    Shows which callers send requests that cannot be answered and how far
+    the external index's answers drift from exact search for each of them.
+    """
+    requests = read_table(spark, root, "search_requests")
+    checked = rq.validate(requests, read_table(spark, root, "vector_indexes"))
+    outcome = rs.outcomes(requests, read_table(spark, root, "search_responses"))
+    overlap = compare_service_to_exact(spark, root).select("request_id", "overlap")
+    per_request = (
+        requests.select("request_id", "client_id")
+        .join(checked, "request_id")
+        .join(outcome.select("request_id", "outcome"), "request_id")
+        .join(overlap, "request_id", "left")
+    )
+    return per_request.groupBy("client_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_requests"),
+        F.count(F.when(~F.col("valid"), 1)).cast("bigint").alias("n_rejected"),
+        F.count(F.when(F.col("outcome").isin("answered", "answered_empty"), 1)).cast("bigint").alias("n_service_answered"),
+        F.avg("overlap").alias("mean_overlap"),
+    )
