@@ -28,7 +28,7 @@ from glint.functions import filters as flt
 QUERY_ROWS_PER_BLOCK = 1024
 CORPUS_ROWS_PER_BLOCK = 8192
 
-HIT_SCHEMA = "qid bigint, key bigint, score double, grp bigint"
+HIT_SCHEMA = "qid bigint, key bigint, score double, grp bigint, k int"
 
 
 def n_blocks(n_rows: int, rows_per_block: int) -> int:
@@ -104,7 +104,8 @@ def top_k_block(
     With ``min_score`` every candidate at or above it is kept instead of a top-k.
     """
     empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "key": pd.Series([], dtype="int64"),
-                          "score": pd.Series([], dtype="float64"), "grp": pd.Series([], dtype="int64")})
+                          "score": pd.Series([], dtype="float64"), "grp": pd.Series([], dtype="int64"),
+                          "k": pd.Series([], dtype="int32")})
     if len(qdf) == 0 or len(cdf) == 0:
         return empty
     C = _stack(cdf["vec"])
@@ -123,7 +124,7 @@ def top_k_block(
     else:
         groups = [(None, np.ones(len(keys), dtype=bool))]
     masks: dict = {}
-    out_q, out_k, out_s, out_g = [], [], [], []
+    out_q, out_k, out_s, out_g, out_n = [], [], [], [], []
     qids = qdf["qid"].to_numpy(dtype=np.int64)
     ks = qdf["k"].to_numpy(dtype=np.int64) if "k" in qdf else np.zeros(len(qdf), dtype=np.int64)
     metrics = qdf["metric"].to_numpy(dtype=object) if "metric" in qdf else np.array(["cosine"] * len(qdf), dtype=object)
@@ -175,11 +176,12 @@ def top_k_block(
             out_k.append(keys[keep][order])
             out_s.append(exact[order])
             out_g.append(np.full(len(order), -1 if g is None else g, dtype=np.int64))
+            out_n.append(np.full(len(order), ks[i], dtype=np.int32))
     if not out_q:
         return empty
     return pd.DataFrame(
         {"qid": np.concatenate(out_q), "key": np.concatenate(out_k), "score": np.concatenate(out_s),
-         "grp": np.concatenate(out_g)}
+         "grp": np.concatenate(out_g), "k": np.concatenate(out_n)}
     )
 
 
@@ -241,8 +243,7 @@ def search_many(
     if group_col is not None:
         merged = merge_top_k(hits, per_group_k if per_group_k is not None else F.col("k"), ["qid", "grp"])
         return merged.select("qid", F.col("rank").cast("int"), "key", "score", "grp")
-    k_by_query = queries.select("qid", "k")
-    merged = merge_top_k(hits.join(k_by_query, "qid"), F.col("k"))
+    merged = merge_top_k(hits, F.col("k"))
     return merged.select("qid", F.col("rank").cast("int"), "key", "score")
 
 
