@@ -27,6 +27,8 @@ from glint.functions import filters as flt
 
 QUERY_ROWS_PER_BLOCK = 1024
 CORPUS_ROWS_PER_BLOCK = 8192
+MAX_CORPUS_BLOCKS = 256
+MAX_CORPUS_BLOCK_ROWS = 1 << 20
 
 HIT_SCHEMA = "qid bigint, key bigint, score double, grp bigint, k int"
 
@@ -86,7 +88,7 @@ def _corpus_columns(cdf: pd.DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray
     return cols
 
 
-def top_k_block(
+def _top_k_chunk(
     qdf: pd.DataFrame,
     cdf: pd.DataFrame,
     *,
@@ -96,7 +98,7 @@ def top_k_block(
     min_score: float | None = None,
     upper_only: bool = False,
 ) -> pd.DataFrame:
-    """Local exact top-k of one query block against one corpus block.
+    """Local exact top-k of one query block against one slice of a corpus block.
 
     qdf: qid, qvec, k, metric ('cosine' or 'dot'), filters_json.
     cdf: key, vec, norm, and any of label, split, plus ``group_col``.
@@ -185,6 +187,48 @@ def top_k_block(
     )
 
 
+CHUNK_ROWS = 8192
+
+
+def _keep_top(hits: pd.DataFrame) -> pd.DataFrame:
+    """Per query and group, the k best rows (score descending, key ascending)."""
+    if len(hits) == 0:
+        return hits
+    hits = hits.sort_values(["qid", "grp", "score", "key"], ascending=[True, True, False, True], kind="mergesort")
+    return hits[hits.groupby(["qid", "grp"]).cumcount().to_numpy() < hits["k"].to_numpy()]
+
+
+def top_k_block(
+    qdf: pd.DataFrame,
+    cdf: pd.DataFrame,
+    *,
+    exclude_self: bool = False,
+    group_col: str | None = None,
+    filter_columns: Mapping[str, str] = flt.SEARCH_COLUMNS,
+    min_score: float | None = None,
+    upper_only: bool = False,
+    chunk_rows: int = CHUNK_ROWS,
+) -> pd.DataFrame:
+    """Local exact top-k of one query block against one corpus block.
+
+    A large corpus block is scored ``chunk_rows`` vectors at a time and the
+    running top-k is merged after each slice, so memory stays flat however
+    large the block is.
+    """
+    kwargs = dict(exclude_self=exclude_self, group_col=group_col, filter_columns=filter_columns,
+                  min_score=min_score, upper_only=upper_only)
+    if len(cdf) <= chunk_rows:
+        return _top_k_chunk(qdf, cdf, **kwargs)
+    best = None
+    for start in range(0, len(cdf), chunk_rows):
+        part = _top_k_chunk(qdf, cdf.iloc[start : start + chunk_rows], **kwargs)
+        if min_score is not None:
+            best = part if best is None else pd.concat([best, part], ignore_index=True)
+        else:
+            best = part if best is None else _keep_top(pd.concat([best, part], ignore_index=True))
+    return best.reset_index(drop=True)
+
+
 def cogroup_top_k(
     left: DataFrame,
     right: DataFrame,
@@ -232,6 +276,9 @@ def search_many(
     if nq == 0 or nc == 0:
         schema = "qid bigint, rank int, key bigint, score double" + (", grp bigint" if group_col else "")
         return queries.sparkSession.createDataFrame([], schema)
+    # Corpus blocks grow with the corpus (up to a cap), so each query is copied
+    # to at most MAX_CORPUS_BLOCKS blocks; tasks score a block slice by slice.
+    corpus_rows_per_block = min(MAX_CORPUS_BLOCK_ROWS, max(corpus_rows_per_block, math.ceil(nc / MAX_CORPUS_BLOCKS)))
     l, r = hash_grid(queries, corpus, "qid", "key", n_blocks(nq, query_rows_per_block),
                      n_blocks(nc, corpus_rows_per_block))
 

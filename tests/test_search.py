@@ -121,3 +121,20 @@ def test_probing_every_cell_equals_exact_search(spark):
     assert partial
     for r in partial:
         assert r["score"] == full[(r["qid"], r["key"])]
+
+
+def test_scoring_a_block_in_slices_changes_nothing(spark):
+    corpus, vecs, rows = _corpus(spark)
+    cdf = corpus.toPandas()
+    qdf = _queries(spark, vecs, SPECS).toPandas()
+
+    def norm(df):
+        return sorted(map(tuple, df[["qid", "key", "score", "grp"]].itertuples(index=False)))
+
+    for kwargs in ({}, {"group_col": "label"}, {"exclude_self": True}):
+        whole = blocked.top_k_block(qdf, cdf, **kwargs)
+        sliced = blocked.top_k_block(qdf, cdf, chunk_rows=7, **kwargs)
+        assert norm(whole) == norm(sliced)
+    pairs_whole = blocked.top_k_block(qdf, cdf, min_score=0.5)
+    pairs_sliced = blocked.top_k_block(qdf, cdf, min_score=0.5, chunk_rows=11)
+    assert norm(pairs_whole) == norm(pairs_sliced)
