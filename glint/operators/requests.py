@@ -65,6 +65,11 @@ def with_index(requests: DataFrame, indexes: DataFrame) -> DataFrame:
 def validation(requests: DataFrame, indexes: DataFrame) -> DataFrame:
     """Every request with ``valid``, ``reason`` and the index settings it named."""
     r = with_index(requests, indexes)
+    # Filters repeat across requests: each distinct text is parsed once and
+    # its reason joined back (a small table, broadcast by its measured size).
+    texts = requests.select("filters_json").where(F.col("filters_json").isNotNull()).distinct()
+    reasons = texts.select(F.col("filters_json").alias("_filter_text"), flt.error_of("filters_json").alias("_filter_error"))
+    r = r.join(reasons, r["filters_json"] == reasons["_filter_text"], "left").drop("_filter_text")
     m = modality_columns()
     r = r.withColumn("n_set", m["n_set"]).withColumn("query_kind", m["query_kind"])
     accepted = (
@@ -85,7 +90,7 @@ def validation(requests: DataFrame, indexes: DataFrame) -> DataFrame:
             "bad_vector",
         )
         .when(F.coalesce(F.col("num_results") < 1, F.lit(False)), "bad_k")
-        .when(flt.error_of("filters_json").isNotNull(), "bad_filter")
+        .when(F.col("_filter_error").isNotNull(), "bad_filter")
         .when(bad_columns, "bad_columns")
     )
     return r.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())

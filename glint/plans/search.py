@@ -321,15 +321,23 @@ def answer_search_requests(spark: SparkSession, root: str) -> DataFrame:
     checked = ws.write(rq.validation(requests, indexes), "validated")
     ws.write(checked.where(~F.col("valid")).select("request_id", "index_name", "reason"), "rejections")
     parts = []
-    image_q = rq.vector_queries(requests, indexes, ("gallery_images", "gallery_images_dot"), checked)
-    parts.append(sr.batch_search(image_q, _search_corpus(spark, root)))
-    direct_q = rq.vector_queries(requests, indexes, ("gallery_direct",), checked)
-    parts.append(sr.batch_search(direct_q, direct_corpus(spark, root, upserted_table(spark, root))))
-    caption_q = text_queries(requests, indexes, validated=checked)
-    captions = caption_corpus(spark, root, require_image=False).drop("key").withColumnRenamed("caption_id", "key")
-    parts.append(sr.batch_search(caption_q, captions))
-    pixel_q = image_queries(requests, indexes, validated=checked)
-    parts.append(sr.batch_search(pixel_q, pixel_corpus(spark, root)))
+    # Each corpus is written once, so sizing the blocks and searching read
+    # the written table instead of recomputing embeddings and resolutions.
+    corpora = {
+        "images": _search_corpus(spark, root),
+        "direct": direct_corpus(spark, root, upserted_table(spark, root)),
+        "captions": caption_corpus(spark, root, require_image=False).drop("key").withColumnRenamed("caption_id", "key"),
+        "pixels": pixel_corpus(spark, root),
+    }
+    corpora = {name: ws.write(df, f"corpus_{name}") for name, df in corpora.items()}
+    queries = {
+        "images": rq.vector_queries(requests, indexes, ("gallery_images", "gallery_images_dot"), checked),
+        "direct": rq.vector_queries(requests, indexes, ("gallery_direct",), checked),
+        "captions": text_queries(requests, indexes, validated=checked),
+        "pixels": image_queries(requests, indexes, validated=checked),
+    }
+    for name, q in queries.items():
+        parts.append(sr.batch_search(q, corpora[name]))
     hits = parts[0]
     for p in parts[1:]:
         hits = hits.unionByName(p)
