@@ -72,3 +72,14 @@ def test_upserting_twice_publishes_two_equal_versions(spark, sf001):
     first = sorted(changes.upsert_vectors(spark, sf001).select("item_key", "version").collect())
     second = sorted(changes.upsert_vectors(spark, sf001).select("item_key", "version").collect())
     assert first == second
+
+
+def test_probing_every_kmeans_cell_equals_exact_batch_search(spark, sf001):
+    exact = sorted(
+        (r["request_id"], r["rank"], r["item_key"]) for r in search.search_batch_hits(spark, sf001).collect()
+    )
+    probed = sorted(
+        (r["request_id"], r["rank"], r["item_key"])
+        for r in cells.search_ivf_probe(spark, sf001, nprobe=4, n_cells=4, fill=None).collect()
+    )
+    assert probed == exact
