@@ -80,3 +80,32 @@ def answer_quality_by_client(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("outcome").isin("answered", "answered_empty"), 1)).cast("bigint").alias("n_service_answered"),
         F.avg("overlap").alias("mean_overlap"),
     )
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----------------
+
+# Hit rows of the preferred qualifying response per request: keys must be JSON
+# integers or quoted decimal strings that fit in 64 bits, scores JSON numbers.
+SERVICE_HITS_SQL = """
+WITH q AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC, received_at DESC, response_id DESC) AS rn
+  FROM search_responses
+  WHERE status_code = 200 AND json_valid(body) AND json_type(body, '$.result') = 'OBJECT'),
+w AS (SELECT request_id, body FROM q WHERE rn = 1),
+e AS (
+  SELECT request_id, ordinality::INTEGER AS rank, elem
+  FROM w, unnest(CASE WHEN json_type(body, '$.result.data_array') = 'ARRAY'
+                      THEN json_extract(body, '$.result.data_array[*]') ELSE [] END) WITH ORDINALITY AS t(elem, ordinality)),
+typed AS (
+  SELECT request_id, rank,
+    CASE WHEN json_type(elem, '$[0]') IN ('BIGINT', 'UBIGINT')
+              AND TRY_CAST(json_extract_string(elem, '$[0]') AS BIGINT) IS NOT NULL
+         THEN TRY_CAST(json_extract_string(elem, '$[0]') AS BIGINT)
+         WHEN json_type(elem, '$[0]') = 'VARCHAR' AND regexp_full_match(json_extract_string(elem, '$[0]'), '-?[0-9]+')
+         THEN TRY_CAST(json_extract_string(elem, '$[0]') AS BIGINT) END AS item_key,
+    CASE WHEN json_type(elem, '$[1]') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract_string(elem, '$[1]') AS DOUBLE) END AS similarity_score
+  FROM e)
+SELECT request_id, rank, item_key, similarity_score FROM typed
+WHERE item_key IS NOT NULL AND similarity_score IS NOT NULL
+"""
