@@ -1,0 +1,43 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from glint.session import shared_root
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder that all executors share, and read it from there on."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for each node of the links ``(a, b)``; a component is named by its smallest node.
+
+    Nodes are moved in turns to the smallest node among all their neighbours
+    and among their smaller ones, until nothing changes. The number of links
+    never grows, and a node with very many links is only ever the key of a
+    minimum or of a join, both of which Spark can spread over many tasks.
+    """
+    pairs = cut_lineage(
+        links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).where("node != to").distinct()
+    )
+    state = None
+    while True:
+        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
+        if now == state:
+            return pairs.select("node", F.col("to").alias("component")).union(pairs.select("to", "to").distinct())
+        state = now
+        both = pairs.union(pairs.select("to", "node"))
+        least = both.groupBy("node").agg(F.least("node", F.min("to")).alias("least"))
+        large = both.where("to > node").join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to")).distinct()
+        least = large.groupBy("node").agg(F.min("to").alias("least"))
+        moved = large.join(least, "node")
+        pairs = cut_lineage(
+            moved.select("node", F.col("least").alias("to")).union(moved.select("to", "least").where("to != least")).distinct()
+        )

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glint.llm.bitmap import broadcast_bitmap, may_hold
 from glint.llm.tables import read_text_table
 from glint.llm.words import ALPHANUMERIC, TextChunk, Words, mix, split_words, text_chunks, windows
 
@@ -31,8 +32,6 @@ PASSAGE = 10
 GRAM = 5
 #: Grams of which the smallest is kept: one less than there are grams in a passage would leave gaps.
 WINDOW = PASSAGE - GRAM + 1
-#: Size of the bitmap of benchmark fingerprints: 2 MB, whatever the benchmark's size.
-BITMAP_BITS = 1 << 24
 
 
 def _fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -103,20 +102,6 @@ def benchmark_fingerprints(items: DataFrame) -> DataFrame:
     return items.select(F.col("item_id").cast("string"), "text").mapInArrow(prints, schema).distinct()
 
 
-def _bitmap(prints: DataFrame) -> np.ndarray:
-    """One bit for each value of a fingerprint's last bits, in 64-bit words."""
-    found = (
-        prints.select(
-            F.expr(f"cast((fingerprint & {BITMAP_BITS - 1}) >> 6 as int)").alias("at"),
-            F.expr("shiftleft(1L, cast(fingerprint & 63 as int))").alias("bit"),
-        )
-        .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    )
-    bitmap = np.zeros(BITMAP_BITS // 64, dtype=np.uint64)
-    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bitmap
-
-
 def _run(document: list[str], place: int, item: list[str], item_place: int) -> tuple[int, int]:
     """How many equal words stand before the two places, and how many from there on."""
     before = after = 0
@@ -152,17 +137,13 @@ _COVERED = """aggregate(hits, named_struct('n', 0L, 'end', 0L), (s, r) -> named_
 def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_words, n_hit, items, hits`` with the ranges of words found in items."""
     prints = benchmark_fingerprints(items).persist()
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(prints))
+    bitmap = broadcast_bitmap(prints, "fingerprint")
     short = [r["least"] for r in prints.where(F.col("least") < PASSAGE).select("least").distinct().collect()]
     columns = {
         "row": pa.int64(), "doc_id": pa.int64(), "n_words": pa.int64(), "fingerprint": pa.int64(), "least": pa.int32(),
         "first": pa.int64(), "words": pa.list_(pa.string()), "place": pa.int32(),
     }
 
-    def known(hashes: np.ndarray) -> np.ndarray:
-        low = hashes & np.uint64(BITMAP_BITS - 1)
-        return bitmap.value[low >> np.uint64(6)] >> (low & np.uint64(63)) & np.uint64(1) != 0
-
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch["text"]):
@@ -174,7 +155,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
                 for least in (PASSAGE, *short):
                     at, hashes = _fingerprints(words) if least == PASSAGE else windows(words, least)
                     hashes = hashes if least == PASSAGE else _whole(hashes, least)
-                    keep = known(hashes)
+                    keep = may_hold(bitmap.value, hashes)
                     for i, h in zip(at[keep].tolist(), hashes[keep].view(np.int64).tolist()):
                         text = words.text[i]
                         first, last = _around(words, i) if least == PASSAGE else (i, i + least)
