@@ -84,7 +84,7 @@ def parse_filter(text: str | None, columns: Mapping[str, str] = SEARCH_COLUMNS)
     clauses = []
     for key, value in pairs:
         parts = key.split()
-        if len(parts) == 0:
+        if len(parts) == 0 or key[0].isspace():
             raise FilterError("unknown_column", repr(key))
         name = parts[0]
         if name not in columns:

@@ -32,7 +32,9 @@ def header_fields(image) -> dict[str, Column]:
     when the bytes decode.
     """
     img = _col(image)
+    # Sizes padded with zeros can make a header longer than usual; only then is more of the image read as text.
     head = F.decode(F.substring(img, 1, _HEAD_BYTES), "ISO-8859-1")
+    head = F.when(head.rlike(r"^P[56]\n[0-9 \n]*\z"), F.decode(img, "ISO-8859-1")).otherwise(head)
     magic = F.regexp_extract(head, HEADER_PATTERN, 1)
     w_txt = F.regexp_extract(head, HEADER_PATTERN, 2)
     h_txt = F.regexp_extract(head, HEADER_PATTERN, 3)
@@ -77,7 +79,7 @@ def parse_header(data: bytes | None):
         return None, None, None, None, "null_bytes"
     if len(data) == 0:
         return None, None, None, None, "empty"
-    m = _HEADER_RE.match(data[:_HEAD_BYTES])
+    m = _HEADER_RE.match(data)
     if m is None:
         return None, None, None, None, "bad_header"
     w, h = int(m.group(2)), int(m.group(3))

@@ -173,11 +173,10 @@ def dense_index(ids: DataFrame, key: str, rows_per_bucket: int = 1_000_000) -> D
     for b, c in counts:
         offsets[b] = acc
         acc += c
-    offset = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o).cast("bigint"))])
+    offsets = ids.sparkSession.createDataFrame(list(offsets.items()), "_bucket int, _offset bigint")
     w = Window.partitionBy("_bucket").orderBy(key)
-    return bucketed.select(
-        key, (offset[F.col("_bucket")] + F.row_number().over(w) - 1).cast("bigint").alias("row_index")
-    )
+    ranked = bucketed.select(key, "_bucket", F.row_number().over(w).alias("_rank"))
+    return ranked.join(offsets, "_bucket").select(key, (F.col("_offset") + F.col("_rank") - 1).cast("bigint").alias("row_index"))
 
 
 def draw_positions(spark, n: int, n_rows: int, seed: int = 0) -> DataFrame:

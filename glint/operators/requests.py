@@ -32,7 +32,7 @@ TEXT_ENCODER = "tok-hash-64"
 
 
 def has_text(col: str = "query_text") -> Column:
-    return F.col(col).isNotNull() & (F.trim(F.col(col)) != "")
+    return F.col(col).isNotNull() & F.col(col).rlike(r"(?U)\S")
 
 
 def modality_columns() -> dict[str, Column]:

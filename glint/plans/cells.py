@@ -166,12 +166,12 @@ def build_vector_index(spark: SparkSession, root: str, n_cells: int = 16) -> Dat
 
 
 def search_ivf_probe(
-    spark: SparkSession, root: str, nprobe: int = 4, n_cells: int = 16, fill: float | None = 2.0
+    spark: SparkSession, root: str, nprobe: int = 4, n_cells: int = 16, fill: float | None = 1.0
 ) -> DataFrame:
     """Top-k per valid vector request, probing only the nearest k-means cells of the built index.
 
     A request probes its nprobe nearest cells, widened (nearest first) until
-    the probed cells hold ``fill`` × k vectors, so a large k is not starved.
+    the probed cells hold k vectors that pass its filter (``fill`` × k in general).
     """
     table, cents = build_index(spark, root, n_cells)
     queries = rq.vector_queries(read_table(spark, root, "search_requests"), read_table(spark, root, "vector_indexes"))

@@ -34,12 +34,15 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """Named output tables of one job below the shared folder."""
+    """Named output tables of one run of a job below the shared folder.
+
+    Each run has a folder of its own, so results of earlier runs stay readable.
+    """
 
     def __init__(self, spark: SparkSession, job: str, root: str | None = None):
         self.spark = spark
         self.job = job
-        self.root = f"{(root or shared_root(spark))}/glint/{job}"
+        self.root = f"{(root or shared_root(spark))}/glint/{job}/{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
