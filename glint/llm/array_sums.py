@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 SLICES = 64
 
 
-def sum_over_tasks(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+def sum_over_tasks(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, kind: type = np.int64) -> np.ndarray:
     """The sum of ``count(batches)``, an array of ``size`` integers, over all partitions of ``rows``.
 
     ``size`` is fixed by the caller and a multiple of 64, so the result is as
-    small for a large table as for a small one.
+    small for a large table as for a small one. Sums beyond the range of ``kind``
+    become its largest number.
     """
 
     def one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -25,9 +26,10 @@ def sum_over_tasks(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]],
 
     def add(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(x.as_py(), dtype=np.int64) for x in table["counts"])
+        total = np.minimum(total, np.iinfo(kind).max).astype(kind)
         return pa.table({"slice": table["slice"][:1], "counts": [total.tobytes()]})
 
     schema = "slice long, counts binary"
     found = rows.mapInArrow(one_task, schema).groupBy("slice").applyInArrow(add, schema).collect()
-    parts = [np.frombuffer(r["counts"], dtype=np.int64) for r in sorted(found)]
-    return np.concatenate(parts) if parts else np.zeros(size, dtype=np.int64)
+    parts = [np.frombuffer(r["counts"], dtype=kind) for r in sorted(found)]
+    return np.concatenate(parts) if parts else np.zeros(size, dtype=kind)
