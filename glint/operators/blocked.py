@@ -25,10 +25,8 @@ from pyspark.sql import types as T
 
 from glint.functions import filters as flt
 
-QUERY_ROWS_PER_BLOCK = 1024
-CORPUS_ROWS_PER_BLOCK = 8192
-MAX_CORPUS_BLOCKS = 256
-MAX_CORPUS_BLOCK_ROWS = 1 << 20
+#: Rows of a block on either side. Each row is copied once per block of the other side.
+BLOCK_ROWS = 1 << 17
 
 HIT_SCHEMA = "qid bigint, key bigint, score double, grp bigint, k int"
 
@@ -37,6 +35,12 @@ def n_blocks(n_rows: int, rows_per_block: int) -> int:
     return max(1, math.ceil(n_rows / rows_per_block))
 
 
+def grid_side(df: DataFrame, n_rows: int, rows_per_block: int) -> int:
+    """Blocks on one side of a grid that has a task for every core, whatever the sizes."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(n_blocks(n_rows, rows_per_block), math.ceil(math.sqrt(cores)))
+
+
 def hash_grid(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, n_left: int, n_right: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -187,6 +191,8 @@ def _top_k_chunk(
     )
 
 
+#: Rows of a query block and of a corpus block that are scored at once.
+QUERY_CHUNK_ROWS = 1024
 CHUNK_ROWS = 8192
 
 
@@ -211,12 +217,15 @@ def top_k_block(
 ) -> pd.DataFrame:
     """Local exact top-k of one query block against one corpus block.
 
-    A large corpus block is scored ``chunk_rows`` vectors at a time and the
-    running top-k is merged after each slice, so memory stays flat however
-    large the block is.
+    Both blocks are scored slice by slice, ``chunk_rows`` vectors at a time, and
+    the running top-k is merged after each slice, so memory stays flat however
+    large the blocks are.
     """
     kwargs = dict(exclude_self=exclude_self, group_col=group_col, filter_columns=filter_columns,
                   min_score=min_score, upper_only=upper_only)
+    if len(qdf) > QUERY_CHUNK_ROWS:
+        slices = [qdf.iloc[at : at + QUERY_CHUNK_ROWS] for at in range(0, len(qdf), QUERY_CHUNK_ROWS)]
+        return pd.concat([top_k_block(q, cdf, chunk_rows=chunk_rows, **kwargs) for q in slices], ignore_index=True)
     if len(cdf) <= chunk_rows:
         return _top_k_chunk(qdf, cdf, **kwargs)
     best = None
@@ -260,8 +269,8 @@ def search_many(
     group_col: str | None = None,
     per_group_k: int | None = None,
     filter_columns: Mapping[str, str] = flt.SEARCH_COLUMNS,
-    query_rows_per_block: int = QUERY_ROWS_PER_BLOCK,
-    corpus_rows_per_block: int = CORPUS_ROWS_PER_BLOCK,
+    query_rows_per_block: int = BLOCK_ROWS,
+    corpus_rows_per_block: int = BLOCK_ROWS,
     n_queries: int | None = None,
     n_corpus: int | None = None,
 ) -> DataFrame:
@@ -276,11 +285,8 @@ def search_many(
     if nq == 0 or nc == 0:
         schema = "qid bigint, rank int, key bigint, score double" + (", grp bigint" if group_col else "")
         return queries.sparkSession.createDataFrame([], schema)
-    # Corpus blocks grow with the corpus (up to a cap), so each query is copied
-    # to at most MAX_CORPUS_BLOCKS blocks; tasks score a block slice by slice.
-    corpus_rows_per_block = min(MAX_CORPUS_BLOCK_ROWS, max(corpus_rows_per_block, math.ceil(nc / MAX_CORPUS_BLOCKS)))
-    l, r = hash_grid(queries, corpus, "qid", "key", n_blocks(nq, query_rows_per_block),
-                     n_blocks(nc, corpus_rows_per_block))
+    l, r = hash_grid(queries, corpus, "qid", "key", grid_side(queries, nq, query_rows_per_block),
+                     grid_side(queries, nc, corpus_rows_per_block))
 
     def _block(qdf, cdf):
         return top_k_block(qdf, cdf, exclude_self=exclude_self, group_col=group_col,
@@ -298,7 +304,7 @@ def pairs_above(
     corpus: DataFrame,
     threshold: float,
     *,
-    rows_per_block: int = 4096,
+    rows_per_block: int = BLOCK_ROWS,
     n_corpus: int | None = None,
 ) -> DataFrame:
     """All pairs key_a < key_b with cosine ≥ threshold (a thresholded self-join).
@@ -307,7 +313,7 @@ def pairs_above(
     once; scores are recomputed exactly before the threshold is applied.
     """
     n = n_corpus if n_corpus is not None else corpus.count()
-    nb = n_blocks(n, rows_per_block)
+    nb = grid_side(corpus, n, rows_per_block)
     base = corpus.withColumn("_b", F.pmod(F.xxhash64("key"), F.lit(nb)).cast("int"))
     # Left copy of block b meets right blocks j >= b; right copy meets left blocks i <= b.
     left = base.withColumn("_rb", F.explode(F.sequence(F.col("_b"), F.lit(nb - 1)))).withColumnRenamed("_b", "_lb")
@@ -331,8 +337,8 @@ def cell_grid(
     corpus: DataFrame,
     cell_sizes: Mapping[int, int],
     probe_counts: Mapping[int, int],
-    corpus_rows_per_block: int = CORPUS_ROWS_PER_BLOCK,
-    query_rows_per_block: int = QUERY_ROWS_PER_BLOCK,
+    corpus_rows_per_block: int = BLOCK_ROWS,
+    query_rows_per_block: int = BLOCK_ROWS,
 ) -> tuple[DataFrame, DataFrame]:
     """Block columns for cell-probing search, splitting hot cells on both sides.
 

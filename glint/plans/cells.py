@@ -147,7 +147,8 @@ def build_index(spark: SparkSession, root: str, n_cells: int = 16, seed: int = 0
         ),
         "item_key",
     ).select("item_key", "embedding", "norm", F.col("label").cast("bigint"), "split", F.col("cell").cast("int"))
-    table = ws.write(indexed, "index", partition_by=["cell"])
+    # Rebalancing gathers each cell's rows in few files and splits the large cells.
+    table = ws.write(indexed.hint("rebalance", "cell"), "index", partition_by=["cell"])
     spark.createDataFrame([(i, c) for i, c in enumerate(cents)], "cell int, centroid array<float>").coalesce(
         1
     ).write.mode("overwrite").parquet(ws.path("centroids"))

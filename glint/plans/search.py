@@ -216,12 +216,11 @@ def filter_selectivity(spark: SparkSession, root: str) -> DataFrame:
 # ---- text and image queries -----------------------------------------------------------
 
 
-def caption_corpus(spark: SparkSession, root: str, require_image: bool = True) -> DataFrame:
+def caption_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Caption vectors as a search corpus keyed by image_id (one current caption per image)."""
     vectors = cap.caption_vectors(read_table(spark, root, "captions"))
     attrs = sr.image_attributes(read_table(spark, root, "images")).select("image_id", "label", "split")
-    how = "inner" if require_image else "left"
-    c = vectors.join(attrs, "image_id", how)
+    c = vectors.join(attrs, "image_id")
     return c.select(
         F.col("image_id").alias("key"), "caption_id", F.col("embedding").alias("vec"), vf.norm("embedding").alias("norm"),
         "label", "split",
@@ -326,7 +325,7 @@ def answer_search_requests(spark: SparkSession, root: str) -> DataFrame:
     corpora = {
         "images": _search_corpus(spark, root),
         "direct": direct_corpus(spark, root, upserted_table(spark, root)),
-        "captions": caption_corpus(spark, root, require_image=False).drop("key").withColumnRenamed("caption_id", "key"),
+        "captions": caption_corpus(spark, root).withColumnsRenamed({"key": "image_id", "caption_id": "key"}),
         "pixels": pixel_corpus(spark, root),
     }
     corpora = {name: ws.write(df, f"corpus_{name}") for name, df in corpora.items()}
@@ -337,18 +336,24 @@ def answer_search_requests(spark: SparkSession, root: str) -> DataFrame:
         "pixels": image_queries(requests, indexes, validated=checked),
     }
     for name, q in queries.items():
-        parts.append(sr.batch_search(q, corpora[name]))
+        parts.append(sr.batch_search(q, corpora[name].drop("image_id")))
     hits = parts[0]
     for p in parts[1:]:
         hits = hits.unionByName(p)
     names = requests.select("request_id", "index_name", "columns")
     hits = hits.join(names, "request_id")
     written = ws.write(hits.select("request_id", "index_name", "rank", "item_key", "score", "columns"), "hits")
-    attrs = _hit_attributes(spark, root)
     wants = F.exists("columns", lambda c: c.isin("label", "split"))
+    asked = written.where(F.coalesce(wants, F.lit(False)))
+    # Hits on captions belong to the caption's image, all others are images themselves.
+    on_captions = F.col("index_name") == "gallery_captions"
+    images_of = corpora["captions"].select(F.col("key").alias("item_key"), "image_id")
+    asked = asked.where(~on_captions).withColumn("image_id", F.col("item_key")).unionByName(
+        asked.where(on_captions).join(images_of, "item_key")
+    )
+    attrs = _hit_attributes(spark, root).withColumnRenamed("item_key", "image_id")
     ws.write(
-        written.where(F.coalesce(wants, F.lit(False)) & F.col("index_name").isin("gallery_images", "gallery_images_dot", "gallery_direct", "gallery_pixels"))
-        .join(attrs, "item_key", "left")
+        asked.join(attrs, "image_id", "left")
         .select("request_id", "rank", "item_key", "score", "label", F.col("split_raw").alias("split")),
         "hits_with_records",
     )

@@ -77,7 +77,19 @@ class Workspace:
 _VERSION_SCHEMA = "version bigint, path string, committed_at timestamp, note string"
 
 
-def publish_version(spark: SparkSession, table_root: str, df: DataFrame, note: str = "") -> tuple[int, DataFrame]:
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet files below ``path``, or None if there is no such folder yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def publish_version(
+    spark: SparkSession, table_root: str, df: DataFrame, note: str = "", partition_by: list[str] | None = None
+) -> tuple[int, DataFrame]:
     """Write ``df`` as a new version of a table and publish it only when complete.
 
     The data goes to a new folder first; one row appended to the table's
@@ -87,19 +99,22 @@ def publish_version(spark: SparkSession, table_root: str, df: DataFrame, note: s
     current = current_version(spark, table_root)
     version = 0 if current is None else current[0] + 1
     data_path = f"{table_root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(data_path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(data_path)
     log_row = spark.createDataFrame(
         [(version, data_path, _dt.datetime.now(_dt.timezone.utc), note)], _VERSION_SCHEMA
     )
     log_row.coalesce(1).write.mode("append").parquet(f"{table_root}/_versions")
-    return version, spark.read.parquet(data_path)
+    # The schema is given, as a table without rows may have no files to tell it.
+    return version, spark.read.schema(df.schema).parquet(data_path).select(df.columns)
 
 
 def current_version(spark: SparkSession, table_root: str) -> tuple[int, str] | None:
     """(version, path) of the newest published version, or None for a new table."""
-    try:
-        log = spark.read.parquet(f"{table_root}/_versions")
-    except AnalysisException:
+    log = read_if_written(spark, f"{table_root}/_versions", _VERSION_SCHEMA)
+    if log is None:
         return None
     row = log.orderBy(F.col("version").desc()).select("version", "path").first()
     return None if row is None else (int(row["version"]), row["path"])

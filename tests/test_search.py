@@ -138,3 +138,11 @@ def test_scoring_a_block_in_slices_changes_nothing(spark):
     pairs_whole = blocked.top_k_block(qdf, cdf, min_score=0.5)
     pairs_sliced = blocked.top_k_block(qdf, cdf, min_score=0.5, chunk_rows=11)
     assert norm(pairs_whole) == norm(pairs_sliced)
+
+
+def test_large_query_blocks_are_scored_in_slices(spark, monkeypatch):
+    corpus, vecs, rows = _corpus(spark)
+    cdf, qdf = corpus.toPandas(), _queries(spark, vecs, SPECS).toPandas()
+    whole = blocked.top_k_block(qdf, cdf)
+    monkeypatch.setattr(blocked, "QUERY_CHUNK_ROWS", 2)
+    assert blocked.top_k_block(qdf, cdf).equals(whole)
