@@ -123,25 +123,16 @@ def ingest(images: DataFrame, label_names: DataFrame) -> DataFrame:
     ).distinct()
 
 
-MAX_BROADCAST_KEYS = 5_000_000
-
-
 def one_copy_per_id(images: DataFrame, key: str = "image_id") -> DataFrame:
-    """Stored rows with exact repeats removed, moving only the repeated rows through a shuffle.
+    """Stored rows with repeats removed: rows of ids stored once pass through as they are.
 
-    Ids stored more than once are found from the keys alone. When their
-    number is within ``MAX_BROADCAST_KEYS`` they are broadcast: rows of other
-    ids pass through untouched and only repeated rows are deduplicated.
-    Beyond that bound every row is deduplicated by key.
+    The repeated ids are found from the keys alone and kept, so Spark knows
+    their size and sends them to the images only if they are small enough.
     """
-    repeated = images.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-    n_repeated = repeated.count()
-    if n_repeated == 0:
-        return images
-    if n_repeated > MAX_BROADCAST_KEYS:
-        return images.dropDuplicates([key])
-    marked = F.broadcast(repeated.withColumn("_repeated", F.lit(True)))
-    tagged = images.join(marked, key, "left")
+    repeated = images.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    repeated = repeated.select(key, F.lit(True).alias("_repeated")).persist()
+    repeated.count()
+    tagged = images.join(repeated, key, "left")
     single = tagged.where(F.col("_repeated").isNull()).drop("_repeated")
     copies = tagged.where(F.col("_repeated").isNotNull()).drop("_repeated").dropDuplicates([key])
     return single.unionByName(copies)

@@ -53,7 +53,6 @@ def fixed_centroids(spark: SparkSession, root: str) -> list[list[float]]:
     """Label centroids as a dense list indexed by label (zero vector for labels without members)."""
     rows = label_centroid_rows(spark, root).select("label", "centroid").collect()
     n = max([int(r["label"]) for r in rows], default=-1) + 1
-    cl._check_size(range(n))
     out = [[0.0] * 64 for _ in range(n)]
     for r in rows:
         out[int(r["label"])] = [float(x) for x in r["centroid"]]
