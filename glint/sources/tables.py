@@ -37,6 +37,7 @@ SCHEMAS: dict[str, str] = {
         "vector_column string, text_column string, dimension int, metric string, "
         "encoder_id string, created_at timestamp"
     ),
+    "encoder_weights": "weight_id bigint, tower string, input string, weights array<float>",
 }
 
 
