@@ -39,7 +39,7 @@ MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 BILLION = 1_000_000_000
 #: Text whose terms are counted at a time, in bytes.
-COUNTED_AT_ONCE = 8 << 20
+COUNTED_AT_ONCE = 4 << 20
 #: Shares of terms by source that are compared at a time.
 CELLS = 1 << 20
 
