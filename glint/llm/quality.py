@@ -26,7 +26,7 @@ from glint.llm.words import NON_SPACE, TextChunk, Words, mix, per_text, range_ha
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Hash buckets for each of the two kinds of n-gram.
+#: Hash buckets for each kind of n-gram.
 BUCKETS = 1 << 14
 #: Most labelled documents used for training, picked by a hash of their id.
 MAX_TRAINING_ROWS = 3000
@@ -43,22 +43,30 @@ class QualityModel(NamedTuple):
 
 
 def _ngrams(chunk: TextChunk, words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Buckets of single words and of 4-byte sequences, each with the offsets of the texts."""
-    shift = np.uint64(64 - 14)
-    grams = chunk.data[:-3].astype(np.uint32)
-    for k in (1, 2, 3):
-        grams = grams << np.uint32(8) | chunk.data[k : len(chunk.data) - 3 + k]
+    """Buckets of single words, word pairs and 4-byte sequences, each with the offsets of the texts."""
+    bucket = lambda hashes: (hashes >> np.uint64(64 - 14)).astype(np.int64)
+    at, pairs = windows(words, 2)
+    # Sequences lie within one text, so that no score depends on the text that follows.
+    fits = np.maximum(np.diff(chunk.offsets) - 3, 0)
+    first = np.append(0, np.cumsum(fits))
+    start = np.arange(first[-1]) + np.repeat(chunk.offsets[:-1] - first[:-1], fits)
+    grams = np.zeros(len(start), dtype=np.uint32)
+    for k in range(4):
+        grams = grams << np.uint32(8) | chunk.data[start + k]
     grams = (grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - 14)
-    ends = np.minimum(chunk.offsets, len(grams))
-    return [((words.hash >> shift).astype(np.int64), words.first), (grams.astype(np.int64) + BUCKETS, ends)]
+    return [
+        (bucket(words.hash), words.first),
+        (bucket(pairs) + BUCKETS, np.searchsorted(words.text[at], np.arange(chunk.rows + 1))),
+        (grams.astype(np.int64) + 2 * BUCKETS, first),
+    ]
 
 
 def _scores(chunk: TextChunk, words: Words, weights: np.ndarray) -> np.ndarray:
     total = np.full(chunk.rows, weights[-1])
     for buckets, offsets in _ngrams(chunk, words):
-        sums = np.zeros(len(buckets) + 1)
-        np.cumsum(weights[buckets], out=sums[1:])
-        total += (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
+        n = np.diff(offsets)
+        # Each text is added up on its own, so rounding doesn't depend on its neighbours either.
+        total += np.bincount(np.repeat(np.arange(chunk.rows), n), weights[buckets], chunk.rows) / np.maximum(n, 1)
     return total
 
 
@@ -86,7 +94,7 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 def _fit(rows: np.ndarray, buckets: np.ndarray, shares: np.ndarray, good: np.ndarray, steps: int = 250) -> np.ndarray:
     """Logistic regression by Adam steps over all rows; the last weight is the constant."""
-    size = 2 * BUCKETS + 1
+    size = 3 * BUCKETS + 1
     weights, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
     balance = np.where(good == 1, 0.5 / max(good.mean(), 1e-9), 0.5 / max(1 - good.mean(), 1e-9)) / len(good)
     for step in range(1, steps + 1):

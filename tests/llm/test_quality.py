@@ -1,8 +1,9 @@
 import re
 
+import numpy as np
 import pytest
 
-from glint.llm.quality import judge_quality, train_quality_model
+from glint.llm.quality import BUCKETS, QualityModel, judge_quality, train_quality_model
 
 ODD_TEXTS = [
     None,
@@ -64,3 +65,12 @@ def test_no_usable_labels_give_no_model(spark, labels):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert judge_quality(docs, None).count() == 0
+
+
+def test_score_does_not_depend_on_other_rows(spark):
+    model = QualityModel(np.random.default_rng(1).normal(size=3 * BUCKETS + 1), 1.0, 0.0)
+    texts = ["some words of a text", "ab", "", "été 漢字", None, "some words of a text", "x" * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    together = {r.doc_id: r.good_probability for r in judge_quality(docs.coalesce(1), model).collect()}
+    alone = {i: judge_quality(docs.where(f"doc_id = {i}"), model).first().good_probability for i in together}
+    assert together == alone and together[0] == together[5]
