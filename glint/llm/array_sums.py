@@ -8,28 +8,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Pieces in which an array travels, so that several tasks share the adding.
-SLICES = 64
+#: Counts that travel together. Spark deals these pieces to tasks, which add them up as they arrive.
+PIECE = 1024
 
 
 def sum_over_tasks(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, kind: type = np.int64) -> np.ndarray:
-    """The sum of ``count(batches)``, an array of ``size`` integers, over all partitions of ``rows``.
+    """The sum of ``count(batches)``, an array of ``size`` counts, over all partitions of ``rows``.
 
-    ``size`` is fixed by the caller and a multiple of 64, so the result is as
-    small for a large table as for a small one. Sums beyond the range of ``kind``
-    become its largest number.
+    ``size`` is fixed by the caller, so the result is as small for a large table
+    as for a small one, and so is what a task holds. Sums beyond the range of
+    ``kind`` become its largest number.
     """
+    schema = "piece long, counts binary"
 
     def one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [x.astype(np.int64).tobytes() for x in np.split(count(batches), SLICES)]
-        yield pa.record_batch([pa.array(range(SLICES)), pa.array(parts)], names=["slice", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), dtype=np.int64) for x in table["counts"])
-        total = np.minimum(total, np.iinfo(kind).max).astype(kind)
-        return pa.table({"slice": table["slice"][:1], "counts": [total.tobytes()]})
-
-    schema = "slice long, counts binary"
-    found = rows.mapInArrow(one_task, schema).groupBy("slice").applyInArrow(add, schema).collect()
-    parts = [np.frombuffer(r["counts"], dtype=kind) for r in sorted(found)]
-    return np.concatenate(parts) if parts else np.zeros(size, dtype=kind)
+        counts = count(batches)
+        counts = np.pad(counts, (0, -len(counts) % PIECE)).reshape(-1, PIECE)
+        some = np.flatnonzero(counts.any(axis=1))
+        narrow = np.min_scalar_type(counts.max(initial=0))
+        yield pa.record_batch([some, pa.array([x.tobytes() for x in counts[some].astype(narrow)], pa.binary())], names=["piece", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"]):
+                counts = np.frombuffer(counts.as_buffer(), dtype=f"u{len(counts.as_buffer()) // PIECE}")
+                total[piece] = total.get(piece, 0) + counts.astype(np.int64)
+        sums = [np.minimum(x, np.iinfo(kind).max).astype(kind).tobytes() for x in total.values()]
+        yield pa.record_batch([pa.array(total, pa.int64()), pa.array(sums, pa.binary())], names=["piece", "counts"])
+
+    total = np.zeros(size + -size % PIECE, dtype=kind)
+    for row in rows.mapInArrow(one_task, schema).repartition("piece").mapInArrow(add, schema).collect():
+        total[row["piece"] * PIECE : (row["piece"] + 1) * PIECE] = np.frombuffer(row["counts"], dtype=kind)
+    return total[:size]

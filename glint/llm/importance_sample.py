@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from glint.llm.array_sums import SLICES, sum_over_tasks
+from glint.llm.array_sums import sum_over_tasks
 from glint.llm.components import cut_lineage
 from glint.llm.tables import read_text_table
 from glint.llm.words import ALPHANUMERIC, TextChunk, per_text, split_words, text_chunks
@@ -96,10 +96,9 @@ def _buckets(encoded: pa.DictionaryArray, buckets: int) -> np.ndarray:
 
 def count_buckets(texts: DataFrame, longest_run: int = 1, buckets: int = BUCKETS) -> np.ndarray:
     """How many features of all texts fall into each bucket."""
-    size = -(-buckets // SLICES) * SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(size, dtype=np.int64)
+        total = np.zeros(buckets, dtype=np.int64)
         for batch in batches:
             for chunk in text_chunks(batch["text"]):
                 for _, encoded in _features(chunk, longest_run):
@@ -107,7 +106,7 @@ def count_buckets(texts: DataFrame, longest_run: int = 1, buckets: int = BUCKETS
                     np.add.at(total, _buckets(encoded, buckets), times)
         return total
 
-    return sum_over_tasks(texts.select("text"), count, size)[:buckets]
+    return sum_over_tasks(texts.select("text"), count, buckets)
 
 
 def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:

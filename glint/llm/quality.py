@@ -131,22 +131,23 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("quality").cast("int").alias("quality"))
     schema = "buckets array<int>, shares array<float>, quality int"
-    found = texts.orderBy("doc_id").select("text", "quality").mapInArrow(_training_rows, schema).toArrow()
+    # In the order of a hash, so that the last fifth can be held out.
+    found = texts.orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "quality").mapInArrow(_training_rows, schema).toArrow()
     good = found["quality"].to_numpy().astype(float)
     if len(good) < 10 or good.min() == good.max():
         return None
-    rows = np.repeat(np.arange(len(good)), [len(x) for x in found["buckets"]])
-    buckets = found["buckets"].combine_chunks().flatten().to_numpy()
-    shares = found["shares"].combine_chunks().flatten().to_numpy().astype(float)
-    held = np.arange(len(good)) % 5 == 0
-    if good[held].min() == good[held].max():
-        held = np.zeros(len(good), dtype=bool)
-    use = ~held[rows]
-    weights = _fit((np.cumsum(~held) - 1)[rows[use]], buckets[use], shares[use], good[~held])
-    if not held.any():
+    rows = np.repeat(np.arange(len(good)), found["buckets"].combine_chunks().value_lengths().to_numpy())
+    buckets, shares = (found[k].combine_chunks().flatten().to_numpy() for k in ("buckets", "shares"))
+    shown = len(good) * 4 // 5
+    if good[shown:].min() == good[shown:].max():
+        shown = len(good)
+    use = slice(np.searchsorted(rows, shown))
+    weights = _fit(rows[use], buckets[use], shares[use], good[:shown])
+    if shown == len(good):
         return QualityModel(weights, 1.0, 0.0)
-    scores = np.bincount(rows, weights[buckets] * shares, minlength=len(good)) + weights[-1]
-    return QualityModel(weights, *_calibrate(scores[held], good[held]))
+    rest = slice(use.stop, None)
+    scores = np.bincount(rows[rest] - shown, weights[buckets[rest]] * shares[rest], len(good) - shown) + weights[-1]
+    return QualityModel(weights, *_calibrate(scores, good[shown:]))
 
 
 def _statistics(chunk: TextChunk, words: Words) -> dict[str, np.ndarray]:
