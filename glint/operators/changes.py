@@ -33,7 +33,7 @@ def normalized(changes: DataFrame) -> DataFrame:
 def winners(changes: DataFrame, dim: int = DIMENSION) -> DataFrame:
     """One row per key: its winning change, and whether the key is present after it.
 
-    Columns: item_key, op, embedding, commit_version, present.
+    Columns: item_key, op, embedding, commit_version, change_id, present.
     """
     n = normalized(changes)
     w = (
@@ -44,7 +44,7 @@ def winners(changes: DataFrame, dim: int = DIMENSION) -> DataFrame:
                 F.struct("commit_version", "op_rank", "change_id"),
             ).alias("w")
         )
-        .select("item_key", "w.op", "w.embedding", "w.commit_version")
+        .select("item_key", "w.*")
     )
     present = (F.col("op") != "delete") & F.col("embedding").isNotNull() & (F.size("embedding") == dim)
     return w.withColumn("present", F.coalesce(present, F.lit(False)))
@@ -65,6 +65,28 @@ def vector_text(col: str) -> Column:
     return F.array_join(F.transform(F.col(col), lambda x: x.cast("string")), ",", "null")
 
 
+def version_changes(old: DataFrame, new: DataFrame, commit_version: int) -> DataFrame:
+    """``item_key, change_type, embedding, commit_version`` rows that turn the table ``old`` into ``new``.
+
+    Both have a unique ``item_key`` and an ``embedding``. A key that is only in
+    one of them is an insert or a delete, even if its vector is NULL. An update
+    is two rows, the vector before and the one after.
+    """
+    side = lambda table, name: table.select("item_key", F.struct("embedding").alias(name))
+    both = side(old, "old").join(side(new, "new"), "item_key", "full_outer")
+    row = lambda kind, vector: F.struct(F.lit(kind).alias("change_type"), vector.alias("embedding"))
+    none = F.lit(None).cast("array<float>")
+    rows = (
+        F.when(F.col("old").isNull(), F.array(row("insert", F.col("new.embedding"))))
+        .when(F.col("new").isNull(), F.array(row("delete", none)))
+        .when(
+            ~vector_text("old.embedding").eqNullSafe(vector_text("new.embedding")),
+            F.array(row("update_preimage", F.col("old.embedding")), row("update_postimage", F.col("new.embedding"))),
+        )
+    )
+    return both.select("item_key", F.explode(rows).alias("x")).select("item_key", "x.*", F.lit(commit_version).cast("bigint").alias("commit_version"))
+
+
 def changes_between(changes: DataFrame, t1, t2, dim: int = DIMENSION) -> DataFrame:
     """Net insert, update and delete rows that turn the table at t1 into the table at t2."""
     a = as_of(changes, t1, dim).select("item_key", F.col("embedding").alias("a_vec"))

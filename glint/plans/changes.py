@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glint.operators import changes as ch
 from glint.operators import publish
@@ -44,6 +45,25 @@ def upsert_vectors(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def write_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Write what the published vectors changed since the last sync as change rows that the next sync reads.
+
+    The index is taken as a sync of the whole change feed leaves it. The rows
+    have one commit_version, above all in the feed, so they win over all of it.
+    """
+    ws = Workspace(spark, "write_change_feed")
+    feed = read_table(spark, root, "vector_changes")
+    last = feed.agg(F.max("commit_version").alias("version"), F.max("change_id").alias("id"), F.current_timestamp().alias("now")).first()
+    published = publish.published_vectors(read_table(spark, root, "image_vectors"), read_table(spark, root, "images"))
+    changes = ch.version_changes(ch.resolve(feed), published, (last["version"] or 0) + 1)
+    now = F.lit(last["now"])
+    rows = changes.select(
+        (F.monotonically_increasing_id() + (last["id"] or 0) + 1).alias("change_id"), "item_key", "change_type", "embedding", "commit_version",
+        now.alias("commit_ts"), now.alias("arrived_at"),
+    )
+    return ws.write(rows, "vector_changes").select("item_key", "change_type", "embedding", "commit_version")
+
+
 # ---- reference SQL (DuckDB, tables registered as views under their names) ----------------
 
 

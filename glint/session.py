@@ -120,6 +120,13 @@ def current_version(spark: SparkSession, table_root: str) -> tuple[int, str] | N
     return None if row is None else (int(row["version"]), row["path"])
 
 
+def current_note(spark: SparkSession, table_root: str) -> str | None:
+    """What the newest published version was published with as its note."""
+    log = read_if_written(spark, f"{table_root}/_versions", _VERSION_SCHEMA)
+    row = None if log is None else log.orderBy(F.col("version").desc()).select("note").first()
+    return None if row is None else row["note"]
+
+
 def read_current(spark: SparkSession, table_root: str) -> DataFrame:
     found = current_version(spark, table_root)
     if found is None:

@@ -3,6 +3,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from glint.operators import changes as ch
+from glint.plans import changes
+from glint.plans.vectors import load_published
 
 T0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 V1 = [1.0] * 64
@@ -77,3 +79,28 @@ def test_feed_quality_counts(spark):
     assert q["insert"]["n_upper"] == 1 and q["update_postimage"]["n_replays"] == 1
     assert q["update_postimage"]["n_late"] == 1 and q["update_postimage"]["n_out_of_order"] == 1
     assert q["update_postimage"]["n_bad_vector"] == 1
+
+
+def test_version_changes_turn_one_table_into_the_other(spark):
+    nan = float("nan")
+    old = [(1, [1.0, nan]), (2, [1.0, 2.0]), (3, [1.0]), (4, None), (5, None)]
+    new = [(1, [1.0, nan]), (2, [1.0, 2.5]), (4, None), (5, [0.0]), (6, [-0.0])]
+    table = lambda rows: spark.createDataFrame(rows, "item_key long, embedding array<float>")
+    found = ch.version_changes(table(old), table(new), 12).collect()
+    assert sorted((r.item_key, r.change_type, r.embedding) for r in found) == [
+        (2, "update_postimage", [1.0, 2.5]), (2, "update_preimage", [1.0, 2.0]), (3, "delete", None),
+        (5, "update_postimage", [0.0]), (5, "update_preimage", None), (6, "insert", [-0.0]),
+    ]
+    assert {r.commit_version for r in found} == {12}
+    assert ch.version_changes(table(new), table(new), 12).count() == 0
+
+
+def test_next_sync_after_the_written_feed_holds_the_published_vectors(spark, sf001):
+    written = changes.write_change_feed(spark, sf001)
+    feed = spark.read.parquet(f"{sf001}/vector_changes.parquet")
+    columns = ["item_key", "change_type", "embedding", "commit_version"]
+    both = feed.select(columns).union(written.select(columns)).selectExpr("*", "0L as change_id")
+    synced, published = ch.resolve(both), load_published(spark, sf001)
+    assert ch.version_changes(synced, published, 1).count() == 0
+    assert synced.count() == published.count() > 0
+    assert written.select("item_key", "change_type").distinct().count() == written.count()
