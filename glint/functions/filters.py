@@ -87,11 +87,11 @@ def parse_filter(text: str | None, columns: Mapping[str, str] = SEARCH_COLUMNS)
         if len(parts) == 0 or key[0].isspace():
             raise FilterError("unknown_column", repr(key))
         name = parts[0]
-        if name not in columns:
-            raise FilterError("unknown_column", name)
+        if name not in columns or (len(parts) == 1 and key != name):
+            raise FilterError("unknown_column", repr(key))
         if len(parts) == 1:
             op = "="
-        elif len(parts) == 2 and parts[1] in OPERATORS:
+        elif len(parts) == 2 and parts[1] in OPERATORS and key.endswith(parts[1]):
             op = parts[1]
         else:
             raise FilterError("unknown_operator", key)

@@ -9,6 +9,7 @@ from glint.operators import cells as cl
 from glint.operators import publish
 from glint.operators import requests as rq
 from glint.operators import search as sr
+from glint.operators import stored
 from glint.session import Workspace
 from glint.sources.tables import read_table
 
@@ -134,8 +135,11 @@ def train_kmeans_cells(
     )
 
 
-def build_index(spark: SparkSession, root: str, n_cells: int = 16, seed: int = 0) -> tuple[DataFrame, list[list[float]]]:
-    """Write the cell-partitioned index table, its centroids and one metadata row."""
+def build_index(spark: SparkSession, root: str, n_cells: int = 16, seed: int = 0) -> tuple[DataFrame, list[list[float]], str]:
+    """Write the cell-partitioned index table, its centroids, what each cell holds, and one metadata row.
+
+    Returns the table, the centroids and the folder, from which searches open the index again.
+    """
     ws = Workspace(spark, "build_vector_index")
     units = ws.write(unit_table(spark, root), "unit_vectors")
     cents, _ = cl.lloyd(units, n_cells, 20, seed, metric="cosine")
@@ -151,18 +155,28 @@ def build_index(spark: SparkSession, root: str, n_cells: int = 16, seed: int = 0
     spark.createDataFrame([(i, c) for i, c in enumerate(cents)], "cell int, centroid array<float>").coalesce(
         1
     ).write.mode("overwrite").parquet(ws.path("centroids"))
+    ws.write(stored.cell_bounds(table, cents), "cell_bounds")
+    ws.write(stored.cell_members(table), "cell_members")
     source_version = _published(spark, root).agg(F.max("embedded_at")).first()[0]
     n_rows = table.count()
     spark.createDataFrame(
-        [(INDEX_NAME, publish.ENCODER_ID, publish.DIMENSION, n_rows, source_version, n_cells)],
+        [(INDEX_NAME, publish.ENCODER_ID, publish.DIMENSION, n_rows, source_version, len(cents))],
         "index_name string, encoder_id string, dimension int, n_rows bigint, source_version timestamp, n_cells int",
     ).coalesce(1).write.mode("overwrite").parquet(ws.path("metadata"))
-    return table.select("item_key", "embedding", "norm", "label", "split", F.col("cell").cast("int")), cents
+    return table.select("item_key", "embedding", "norm", "label", "split", F.col("cell").cast("int")), cents, ws.root
 
 
 def build_vector_index(spark: SparkSession, root: str, n_cells: int = 16) -> DataFrame:
-    table, _ = build_index(spark, root, n_cells)
-    return table
+    return build_index(spark, root, n_cells)[0]
+
+
+def search_stored_cells(
+    spark: SparkSession, root: str, request_id: int | None = None, k: int = 10, metric: str = "cosine", filter_json: str | None = None, n_cells: int = 16
+) -> DataFrame:
+    """The exact ``search_by_vector`` (or ``search_filtered``) result, read from the few cells of a stored index that can hold a hit."""
+    folder = build_index(spark, root, n_cells)[2]
+    query = sr.request_vector(read_table(spark, root, "search_requests"), request_id)
+    return stored.search(spark, folder, query, k, metric, filter_json)
 
 
 def search_ivf_probe(
@@ -173,7 +187,7 @@ def search_ivf_probe(
     A request probes its nprobe nearest cells, widened (nearest first) until
     the probed cells hold k vectors that pass its filter (``fill`` × k in general).
     """
-    table, cents = build_index(spark, root, n_cells)
+    table, cents, _ = build_index(spark, root, n_cells)
     queries = rq.vector_queries(read_table(spark, root, "search_requests"), read_table(spark, root, "vector_indexes"))
     corpus = table.select(F.col("item_key").alias("key"), F.col("embedding").alias("vec"), "norm", "cell", "label", "split")
     hits = cl.ivf_search(queries, corpus, cents, nprobe, fill)
