@@ -110,14 +110,23 @@ def _fit(rows: np.ndarray, buckets: np.ndarray, shares: np.ndarray, good: np.nda
 
 
 def _calibrate(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the log-odds as a line over the scores, by Newton steps."""
+    """Slope and offset of the log-odds as a line over the scores, by Newton steps that are halved until they help."""
     x = np.stack([scores, np.ones(len(scores))], axis=1)
-    line = np.array([1.0, 0.0])
     target = np.where(good == 1, (good.sum() + 1) / (good.sum() + 2), 1 / (len(good) - good.sum() + 2))
+    usual = np.array([1.0, 0.0])
+
+    def loss(line: np.ndarray) -> float:
+        odds = x @ line
+        return (np.logaddexp(0, odds) - target * odds).sum() + 5e-4 * ((line - usual) ** 2).sum()
+
+    line = usual
     for _ in range(50):
         p = _logistic(x @ line)
         curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        line -= np.linalg.solve(curve, x.T @ (p - target) + 1e-3 * (line - [1.0, 0.0]))
+        step = np.linalg.solve(curve, x.T @ (p - target) + 1e-3 * (line - usual))
+        while loss(line - step) > loss(line) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        line = line - step
     return float(line[0]), float(line[1])
 
 

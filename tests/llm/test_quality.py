@@ -3,7 +3,7 @@ import re
 import numpy as np
 import pytest
 
-from glint.llm.quality import BUCKETS, QualityModel, judge_quality, train_quality_model
+from glint.llm.quality import BUCKETS, QualityModel, _calibrate, judge_quality, train_quality_model
 
 ODD_TEXTS = [
     None,
@@ -74,3 +74,12 @@ def test_score_does_not_depend_on_other_rows(spark):
     together = {r.doc_id: r.good_probability for r in judge_quality(docs.coalesce(1), model).collect()}
     alone = {i: judge_quality(docs.where(f"doc_id = {i}"), model).first().good_probability for i in together}
     assert together == alone and together[0] == together[5]
+
+
+def test_calibration_never_runs_away():
+    for seed in range(200):
+        pick = np.random.default_rng(seed)
+        good = (pick.random(600) < 0.88).astype(float)
+        scores = np.where(good == 1, pick.normal(6, 2, 600), pick.normal(-3, 3, 600))
+        slope, offset = _calibrate(scores, good)
+        assert 0.3 < slope < 5 and abs(offset) < 10, seed
