@@ -41,6 +41,18 @@ def grid_side(df: DataFrame, n_rows: int, rows_per_block: int) -> int:
     return max(n_blocks(n_rows, rows_per_block), math.ceil(math.sqrt(cores)))
 
 
+def grid_shape(cores: int, n_queries: int, n_corpus: int, query_rows: int, corpus_rows: int) -> tuple[int, int]:
+    """How many blocks to cut queries and corpus into, so that each core has a task if there is work for it.
+
+    Each vector is copied once per block of queries, so queries are cut only
+    where they are many: a block has at least ``QUERY_CHUNK_ROWS`` of them.
+    """
+    by_work = min(n_queries // QUERY_CHUNK_ROWS, math.isqrt(cores))
+    n_left = max(n_blocks(n_queries, query_rows), by_work)
+    by_cores = min(math.ceil(cores / n_left), n_blocks(n_corpus, QUERY_CHUNK_ROWS))
+    return n_left, max(n_blocks(n_corpus, corpus_rows), by_cores)
+
+
 def hash_grid(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, n_left: int, n_right: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -101,6 +113,7 @@ def _top_k_chunk(
     filter_columns: Mapping[str, str] = flt.SEARCH_COLUMNS,
     min_score: float | None = None,
     upper_only: bool = False,
+    decode: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
 ) -> pd.DataFrame:
     """Local exact top-k of one query block against one slice of a corpus block.
 
@@ -108,12 +121,15 @@ def _top_k_chunk(
     cdf: key, vec, norm, and any of label, split, plus ``group_col``.
     With ``group_col`` the top-k is kept per query and group value.
     With ``min_score`` every candidate at or above it is kept instead of a top-k.
+    ``decode`` adds vec and norm to a slice that holds its vectors in another form.
     """
     empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "key": pd.Series([], dtype="int64"),
                           "score": pd.Series([], dtype="float64"), "grp": pd.Series([], dtype="int64"),
                           "k": pd.Series([], dtype="int32")})
     if len(qdf) == 0 or len(cdf) == 0:
         return empty
+    if decode is not None:
+        cdf = decode(cdf)
     C = _stack(cdf["vec"])
     cn = cdf["norm"].to_numpy(dtype=np.float64)
     keys = cdf["key"].to_numpy(dtype=np.int64)
@@ -213,6 +229,7 @@ def top_k_block(
     filter_columns: Mapping[str, str] = flt.SEARCH_COLUMNS,
     min_score: float | None = None,
     upper_only: bool = False,
+    decode: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
     chunk_rows: int = CHUNK_ROWS,
 ) -> pd.DataFrame:
     """Local exact top-k of one query block against one corpus block.
@@ -222,7 +239,7 @@ def top_k_block(
     large the blocks are.
     """
     kwargs = dict(exclude_self=exclude_self, group_col=group_col, filter_columns=filter_columns,
-                  min_score=min_score, upper_only=upper_only)
+                  min_score=min_score, upper_only=upper_only, decode=decode)
     if len(qdf) > QUERY_CHUNK_ROWS:
         slices = [qdf.iloc[at : at + QUERY_CHUNK_ROWS] for at in range(0, len(qdf), QUERY_CHUNK_ROWS)]
         return pd.concat([top_k_block(q, cdf, chunk_rows=chunk_rows, **kwargs) for q in slices], ignore_index=True)
@@ -273,11 +290,13 @@ def search_many(
     corpus_rows_per_block: int = BLOCK_ROWS,
     n_queries: int | None = None,
     n_corpus: int | None = None,
+    decode: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
 ) -> DataFrame:
     """Exact top-k for every query row.
 
     queries: qid, qvec array<float>, k int, metric string, filters_json string.
     corpus: key, vec array<float>, norm double, plus filter or group columns.
+    ``decode`` makes vec and norm inside the tasks, from what the corpus holds instead.
     Returns qid, rank, key, score (and grp when ``group_col`` is given).
     """
     nq = n_queries if n_queries is not None else queries.count()
@@ -285,12 +304,12 @@ def search_many(
     if nq == 0 or nc == 0:
         schema = "qid bigint, rank int, key bigint, score double" + (", grp bigint" if group_col else "")
         return queries.sparkSession.createDataFrame([], schema)
-    l, r = hash_grid(queries, corpus, "qid", "key", grid_side(queries, nq, query_rows_per_block),
-                     grid_side(queries, nc, corpus_rows_per_block))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    l, r = hash_grid(queries, corpus, "qid", "key", *grid_shape(cores, nq, nc, query_rows_per_block, corpus_rows_per_block))
 
     def _block(qdf, cdf):
         return top_k_block(qdf, cdf, exclude_self=exclude_self, group_col=group_col,
-                           filter_columns=filter_columns)
+                           filter_columns=filter_columns, decode=decode)
 
     hits = cogroup_top_k(l, r, ["_lb", "_rb"], _block)
     if group_col is not None:

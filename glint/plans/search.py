@@ -15,6 +15,7 @@ from glint.functions import pnm
 from glint.functions import vectors as vf
 from glint.operators import blocked
 from glint.operators import captions as cap
+from glint.operators import codes
 from glint.operators import images as im
 from glint.operators import publish
 from glint.operators import requests as rq
@@ -156,6 +157,14 @@ def search_batch(spark: SparkSession, root: str) -> DataFrame:
     return ws.write(search_batch_hits(spark, root), "hits")
 
 
+def search_compressed_index(spark: SparkSession, root: str, candidates_per_hit: int = 10) -> DataFrame:
+    """``search_batch`` from an index of 32-byte codes: better hits may be missing, scores are exact."""
+    folder = Workspace(spark, "search_compressed_index").path("index")
+    codes.store(_search_corpus(spark, root), folder)
+    hits = codes.search(spark, folder, rq.vector_queries(*_requests(spark, root)), candidates_per_hit)
+    return hits.select(F.col("qid").alias("request_id"), "rank", F.col("key").alias("item_key"), "score")
+
+
 def top_k_per_label(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The k best hits of every valid vector request within each known label."""
     requests, indexes = _requests(spark, root)
