@@ -26,9 +26,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from glint.llm.array_sums import sum_over_tasks
-from glint.llm.components import cut_lineage
 from glint.llm.tables import read_text_table
 from glint.llm.words import ALPHANUMERIC, TextChunk, per_text, split_words, text_chunks
+from glint.operators.components import cut_lineage
 
 BUCKETS = 10_000
 #: Documents with fewer words are weighed but never drawn.
