@@ -1,10 +1,12 @@
 """Find credentials in texts: fixed formats, and strings that look random.
 
 Fixed formats are assignments to password-like names, access key ids and long
-hexadecimal strings. Other tokens are scored by two first-order Markov models
-of characters, one of random strings and one of ordinary identifiers; a token
-is a secret if the first explains it much better, by the log-likelihood ratio.
-Both models are counted from labelled samples.
+hexadecimal strings. Other tokens of 8 characters or more are scored by two
+first-order Markov models of characters, one of random strings and one of
+ordinary identifiers; a token is a secret if the first explains it much better,
+by the log-likelihood ratio. The shorter the token, the higher its ratio a
+character must be. Both models are counted from labelled samples. Tokens
+without a letter are numbers, not secrets.
 
 A NULL text is empty. Every row keeps its own result, repeated rows included.
 """
@@ -12,7 +14,8 @@ A NULL text is empty. Every row keeps its own result, repeated rows included.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +32,14 @@ ACCESS_KEY = re.compile("AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile("[0-9a-f]{32,}")
 KINDS = ["assign", "access", "hex", "random"]
 
-#: Tokens that the Markov models judge: they hold a digit and a letter.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}")
-#: Natural-log ratio a character at which a token counts as random.
+#: Tokens that the Markov models judge.
+CANDIDATE = re.compile("(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{8,}")
+#: Natural-log ratio a character at which a token counts as random,
 MIN_RATIO = 0.5
+#: and the least ratio of the whole token.
+MIN_EVIDENCE = 8.0
+#: Different tokens whose verdict a task remembers.
+REMEMBERED = 1 << 17
 #: Most sampled documents from which the labelled strings are taken.
 SAMPLE_DOCUMENTS = 2000
 
@@ -60,6 +67,9 @@ class RandomStringModel:
         """Mean log-likelihood ratio a character; positive for random strings."""
         return float(self.ratio[self._pairs(text)].mean()) if text else 0.0
 
+    def is_random(self, token: str, min_ratio: float = MIN_RATIO) -> bool:
+        return self.score(token) >= max(min_ratio, MIN_EVIDENCE / len(token))
+
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of the fixed formats."""
@@ -106,31 +116,57 @@ def train_random_string_model(samples: DataFrame) -> RandomStringModel:
 _SPAN = StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType())
 
 
+def secrets_in(text: str, is_random: Callable[[str], bool]) -> list[tuple[int, int, int]]:
+    """(start, kind number, end) of all secrets, in order. A random token that overlaps a fixed format is not one more."""
+    spans = known_secrets(text)
+    base = sorted((a, b) for a, _, b in spans)
+    at = reach = 0
+    for m in CANDIDATE.finditer(text):
+        while at < len(base) and base[at][0] < m.end():
+            reach = max(reach, base[at][1])
+            at += 1
+        if reach <= m.start() and is_random(m[0]):
+            spans.append((m.start(), 3, m.end()))
+    return sorted(spans)
+
+
+def _masked(text: str, spans: list[tuple[int, int, int]]) -> str:
+    pieces, at = [], 0
+    for start, _, end in spans:
+        if start >= at:
+            pieces += [text[at:start], "[secret]"]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
+def _per_text(
+    docs: DataFrame, model: RandomStringModel, min_ratio: float, column: str, kind: pa.DataType, schema: StructType,
+    result: Callable[[str | None, list[tuple[int, int, int]]], object],
+) -> DataFrame:
+    """``docs`` with ``column`` set to the result for each text and its secrets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_random = lru_cache(REMEMBERED)(lambda token: model.is_random(token, min_ratio))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                rows = batch.slice(at, 1000)
+                texts = (x.as_py() for x in rows["text"])
+                columns = dict(zip(rows.schema.names, rows.columns))
+                columns[column] = pa.array([result(t, secrets_in(t or "", is_random)) for t in texts], kind)
+                yield pa.record_batch(list(columns.values()), names=list(columns))
+
+    return docs.mapInArrow(run, schema)
+
+
 def find_secrets(docs: DataFrame, model: RandomStringModel, min_ratio: float = MIN_RATIO) -> DataFrame:
     """``docs`` with ``secrets``: kind, start and end of each, in code points, by start and kind.
 
     A random-looking token inside a span of a fixed format is not listed again.
     """
     docs = docs.drop("secrets")
-
-    def search(text: str) -> list[dict]:
-        spans = known_secrets(text)
-        base = sorted((a, b) for a, _, b in spans)
-        for m in CANDIDATE.finditer(text):
-            if model.score(m[0]) >= min_ratio and not any(a < m.end() and m.start() < b for a, b in base):
-                spans.append((m.start(), 3, m.end()))
-        return [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(spans)]
-
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
-                found = pa.array([search(x.as_py() or "") for x in rows["text"]], kind)
-                yield pa.record_batch([*rows.columns, found], names=[*batch.schema.names, "secrets"])
-
-    return docs.mapInArrow(find, StructType(list(docs.schema)).add("secrets", ArrayType(_SPAN)))
+    listed = lambda _, spans: [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans]
+    return _per_text(docs, model, min_ratio, "secrets", kind, StructType(list(docs.schema)).add("secrets", ArrayType(_SPAN)), listed)
 
 
 def _listed(spans: str) -> str:
@@ -151,10 +187,6 @@ def secrets_of_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents with each secret replaced by ``[secret]``; overlapping secrets are one."""
-    found = find_secrets(docs, train_random_string_model(label_strings(docs)))
-    # Cut the text between spans: each starts where all earlier ones have ended.
-    masked = """aggregate(secrets, named_struct('out', '', 'at', 0L), (s, x) -> named_struct(
-        'out', if(x.start >= s.at, concat(s.out, substring(text, int(s.at) + 1, int(x.start - s.at)), '[secret]'), s.out),
-        'at', greatest(s.at, x.end)), s -> concat(s.out, substring(text, int(s.at) + 1)))"""
-    text = F.when(F.size("secrets") > 0, F.expr(masked)).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(docs.columns)
+    model = train_random_string_model(label_strings(docs))
+    mask = lambda text, spans: None if text is None else _masked(text, spans)
+    return _per_text(docs, model, MIN_RATIO, "text", pa.string(), docs.schema, mask)

@@ -39,6 +39,26 @@ def test_model_tells_random_strings_from_identifiers(spark, sf01):
     assert sum(model.score(n) >= secrets.MIN_RATIO for n in names) <= 0.02 * len(names)
 
 
+def test_short_random_tokens_are_found_and_words_are_not(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    model = train_random_string_model(label_strings(docs))
+    pick = random.Random(2)
+    letters = string.ascii_letters + string.digits
+    for length, share in ((8, 0.7), (10, 0.85), (14, 0.95), (20, 0.99)):
+        made = ["".join(pick.choices(letters, k=length)) for _ in range(400)]
+        assert sum(map(model.is_random, made)) >= share * 400
+    words = [w for r in docs.collect() for w in secrets.CANDIDATE.findall(r.text or "") if not re.search("[0-9]", w)]
+    assert len(words) > 10_000 and sum(map(model.is_random, words)) <= 0.001 * len(words)
+
+
+def test_texts_with_very_many_secrets(spark):
+    # Made-up credentials, 50,000 in one text.
+    text = " ".join(f"token={n:08d} x" for n in range(50_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert find_secrets(docs, RandomStringModel([], [])).select(F.size("secrets")).first()[0] == 50_000
+    assert mask_secrets(spark, docs, "").first().text == " ".join(["[secret] x"] * 50_000)
+
+
 def test_masked_texts_hold_no_secret(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, (t, _) in TEXTS.items()] * 2, "doc_id long, text string, n int")
     masked = mask_secrets(spark, docs, "")
