@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Callable
 
 import numpy as np
 
@@ -21,8 +21,7 @@ def _bicubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
     return np.where(x < 1, near, np.where(x < 2, far, 0.0))
 
 
-@lru_cache(maxsize=256)
-def _weights(length: int, resized: int, size: int) -> tuple[int, np.ndarray]:
+def resize_weights(length: int, resized: int, size: int) -> tuple[int, np.ndarray]:
     """How the middle ``size`` pixels of a side resized from ``length`` follow from its own pixels.
 
     Returns the first pixel that is needed, and a row of weights per new pixel.
@@ -36,19 +35,20 @@ def _weights(length: int, resized: int, size: int) -> tuple[int, np.ndarray]:
     return first, weights / weights.sum(axis=1, keepdims=True)
 
 
-def model_input(data: bytes, size: int = SIZE) -> np.ndarray:
+def model_input(data: bytes, size: int = SIZE, weights: Callable = resize_weights) -> np.ndarray:
     """A raw PGM or PPM picture as a ``3 × size × size`` tensor.
 
     The shorter side becomes ``size``, the longer one keeps the proportion,
     rounded down, and only its middle is kept. A grey picture has three equal channels.
+    Whoever encodes many pictures can pass ``resize_weights`` with a cache.
     """
     width, height, channels, start, error = pnm.parse_header(data)
     if error or not width or not height:
         raise ValueError(error or "no_pixels")
     pixels = np.frombuffer(data, dtype=np.uint8, offset=start).reshape(height, width, channels)
     short = min(width, height)
-    top, rows = _weights(height, size * height // short, size)
-    left, columns = _weights(width, size * width // short, size)
+    top, rows = weights(height, size * height // short, size)
+    left, columns = weights(width, size * width // short, size)
     pixels = pixels[top : top + rows.shape[1], left : left + columns.shape[1]].astype(np.float64)
     resized = np.einsum("yh,hwc->cyw", rows, pixels, optimize=True) @ columns.T
     scaled = np.clip(resized, 0, 255) / 255
