@@ -262,14 +262,16 @@ _coders: dict[str, tuple[Encoder, Decoder]] = {}
 def _coder(path: str, file) -> tuple[Encoder, Decoder]:
     """The coder of a broadcast file, built once for each Python worker."""
     if path not in _coders:
-        _coders[path] = Encoder(file.value), Decoder(file.value)
+        # The content comes as a plain tuple, which workers can read without this package on their path.
+        content = TokenizerFile(*file.value)
+        _coders[path] = Encoder(content), Decoder(content)
     return _coders[path]
 
 
 def encode_documents(docs: DataFrame, tokenizer: str | None = None, column: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` in place of any column of that name."""
     path = tokenizer or default_tokenizer()
-    file = docs.sparkSession.sparkContext.broadcast(read_tokenizer(path))
+    file = docs.sparkSession.sparkContext.broadcast(tuple(read_tokenizer(path)))
     docs = docs.drop("token_ids")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,7 +288,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, column: str
 def digest_round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """For each document the number of tokens and digests of its ids and of the text decoded from them."""
     path = tokenizer or default_tokenizer()
-    file = docs.sparkSession.sparkContext.broadcast(read_tokenizer(path))
+    file = docs.sparkSession.sparkContext.broadcast(tuple(read_tokenizer(path)))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = _coder(path, file)
