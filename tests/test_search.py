@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from glint.operators import blocked
@@ -146,3 +147,24 @@ def test_large_query_blocks_are_scored_in_slices(spark, monkeypatch):
     whole = blocked.top_k_block(qdf, cdf)
     monkeypatch.setattr(blocked, "QUERY_CHUNK_ROWS", 2)
     assert blocked.top_k_block(qdf, cdf).equals(whole)
+
+
+def test_vectors_are_decoded_once_for_all_queries(spark, monkeypatch):
+    corpus, vecs, rows = _corpus(spark)
+    cdf, qdf = corpus.toPandas(), _queries(spark, vecs, SPECS).toPandas()
+    monkeypatch.setattr(blocked, "QUERY_CHUNK_ROWS", 2)
+    seen = []
+    blocked.top_k_block(qdf, cdf, chunk_rows=100, decode=lambda part: seen.append(len(part)) or part)
+    assert seen == [100, 100, 100]
+
+
+def test_scores_closer_than_single_precision_are_ranked(spark):
+    rng = np.random.default_rng(8)
+    vecs = 1e3 * (rng.normal(size=8) + 1e-9 * rng.normal(size=(500, 8)))
+    norms = blocked.exact_norms(vecs)
+    cdf = pd.DataFrame({"key": rng.permutation(500), "vec": list(vecs), "norm": norms})
+    for metric in ("cosine", "dot"):
+        q = rng.normal(size=8)
+        got = blocked.top_k_block(pd.DataFrame({"qid": [7], "qvec": [q], "k": [20], "metric": [metric]}), cdf, chunk_rows=64)
+        scores = blocked.exact_dots(q, vecs) / (blocked.exact_norms(q[None])[0] * norms if metric == "cosine" else 1)
+        assert got["key"].tolist() == cdf["key"].to_numpy()[np.lexsort((cdf["key"], -scores))[:20]].tolist()
