@@ -168,3 +168,34 @@ def test_scores_closer_than_single_precision_are_ranked(spark):
         got = blocked.top_k_block(pd.DataFrame({"qid": [7], "qvec": [q], "k": [20], "metric": [metric]}), cdf, chunk_rows=64)
         scores = blocked.exact_dots(q, vecs) / (blocked.exact_norms(q[None])[0] * norms if metric == "cosine" else 1)
         assert got["key"].tolist() == cdf["key"].to_numpy()[np.lexsort((cdf["key"], -scores))[:20]].tolist()
+
+
+def test_long_vectors_in_few_dimensions_are_scored_there(monkeypatch):
+    rng = np.random.default_rng(3)
+    axes = rng.normal(size=(6, 128))
+    vecs = (rng.normal(size=(700, 6)) @ axes).astype(np.float32)
+    assert blocked._main_axes(vecs.astype(np.float64)).shape == (128, 6)
+    assert blocked._main_axes(rng.normal(size=(700, 128))) is None
+    # Later vectors leave the axes that the first ones lie on, so only the measured distance keeps them.
+    vecs[600:] += rng.normal(size=(100, 128)).astype(np.float32)
+    norms = blocked.exact_norms(vecs.astype(np.float64))
+    cdf = pd.DataFrame({"key": np.arange(700), "vec": list(vecs), "norm": norms})
+    qdf = pd.DataFrame({"qid": np.arange(700), "qvec": list(vecs), "k": 5, "metric": "cosine"})
+    widths = []
+    axes_of = blocked._main_axes
+    monkeypatch.setattr(blocked, "_main_axes", lambda C: widths.append(axes_of(C)) or widths[-1])
+    got = blocked.top_k_block(qdf, cdf, chunk_rows=200)
+    assert [w.shape for w in widths] == [(128, 6)]
+    for i in range(0, 700, 23):
+        scores = blocked.exact_dots(vecs[i].astype(np.float64), vecs.astype(np.float64)) / (norms[i] * norms)
+        assert got[got["qid"] == i]["key"].tolist() == np.lexsort((np.arange(700), -scores))[:5].tolist()
+
+
+def test_queries_that_share_a_filter_see_only_what_passes(spark):
+    corpus, vecs, rows = _corpus(spark)
+    specs = [(i, i, 4, "dot" if i % 3 else "cosine", f) for i, f in enumerate(['{"label": 2}', None, '{"split": "x"}', '{"label <": 3}'] * 60)]
+    specs.append((900, 5, 7, "dot", '{"label": 4}'))
+    got = blocked.top_k_block(_queries(spark, vecs, specs).toPandas(), corpus.toPandas(), chunk_rows=90)
+    for qid, src, k, metric, fj in specs:
+        mine = got[got["qid"] == qid]
+        assert list(zip(mine["key"], mine["score"])) == _brute(vecs[src], rows, k, metric, fj), (qid, fj)
