@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from glint.functions import vectors as vf
 from glint.operators import blocked, codes
 from glint.plans import search
 
@@ -27,7 +28,7 @@ def test_few_different_values_are_kept_exactly():
 def test_vectors_shorter_than_the_code_and_empty_tables(spark, tmp_path):
     rows = [(i, [float(i % 7) - 3, 1.0, float(i)], None, "train") for i in range(50)] + [(50, [0.0] * 3, 1, None)]
     table = spark.createDataFrame(rows, "key long, vec array<float>, label long, split string")
-    table = table.withColumn("norm", codes.vf.norm("vec"))
+    table = table.withColumn("norm", vf.norm("vec"))
     queries = spark.createDataFrame(
         [(1, [1.0, 0.0, 2.0], 4, "cosine", None), (2, [-1.0, 2.0, 0.5], 60, "dot", '{"item_key <": 9}')],
         "qid long, qvec array<float>, k int, metric string, filters_json string",
@@ -51,3 +52,20 @@ def test_codes_find_most_hits_and_all_candidates_find_all(spark, sf01):
     every = rows(search.search_compressed_index(spark, sf01, candidates_per_hit=10**6))
     assert {at: key for at, (key, _) in every.items()} == {at: key for at, (key, _) in exact.items()}
     assert all(abs(every[at][1] - score) < 1e-9 for at, (_, score) in exact.items())
+
+
+def test_candidates_are_scored_by_their_full_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = [(i, v.tolist(), float(np.linalg.norm(v))) for i, v in enumerate(rng.normal(size=(60, 5)))]
+    table = spark.createDataFrame(vectors, "key long, vec array<double>, norm double")
+    asked = [(q, rng.normal(size=5).tolist(), 3, metric) for q, metric in ((1, "cosine"), (2, "dot"), (3, "cosine"))]
+    queries = spark.createDataFrame(asked, "qid long, qvec array<double>, k int, metric string")
+    found = {1: range(0, 60, 2), 2: range(7, 50), 3: [9, 8]}
+    pairs = spark.createDataFrame([(q, key) for q, keys in found.items() for key in keys], "qid long, key long")
+    monkeypatch.setattr(codes, "SCORED_AT_ONCE", 5)
+    got = sorted(tuple(r) for r in codes.score_candidates(pairs, queries, table).collect())
+    want = []
+    for q, vector, k, metric in asked:
+        score = lambda key: np.dot(vectors[key][1], vector) / (vectors[key][2] * np.linalg.norm(vector) if metric == "cosine" else 1)
+        want += [(q, rank, key, pytest.approx(score(key))) for rank, key in enumerate(sorted(found[q], key=score, reverse=True)[:k], 1)]
+    assert got == want

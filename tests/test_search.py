@@ -199,3 +199,12 @@ def test_queries_that_share_a_filter_see_only_what_passes(spark):
     for qid, src, k, metric, fj in specs:
         mine = got[got["qid"] == qid]
         assert list(zip(mine["key"], mine["score"])) == _brute(vecs[src], rows, k, metric, fj), (qid, fj)
+
+
+@pytest.mark.parametrize("n_queries", [1, 2, 5000])
+def test_hits_are_ordered_by_query_score_and_key(n_queries):
+    rng = np.random.default_rng(6)
+    query, key = rng.integers(0, n_queries, 4000), rng.permutation(4000)
+    score = rng.choice([-1.5, -1e-300, -0.0, 0.0, 0.3, np.nextafter(0.3, 1), 0.7, 2.0], 4000)
+    assert (blocked._order(query, key, score) == np.lexsort((key, -score, query))).all()
+    assert len(blocked._order(query[:0], key[:0], score[:0])) == 0
