@@ -3,9 +3,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from glint.llm.source_divergence import _shares, audit_sources
+from glint.llm.source_divergence import _compare, _shares, audit_sources
 
 
 def brute_force(rows, min_documents, top_terms):
@@ -60,3 +61,12 @@ def test_repeated_rows_and_empty_tables(spark):
 def test_shares_of_very_large_counts():
     count, total = 7 * 10**14, 9 * 10**15
     assert _shares(np.array([count]), np.array([total]))[0] == 1 + 10**9 * (count + 1) // total
+
+
+def test_a_shard_gives_one_row_for_each_source():
+    sources = [f"s{i:02}" for i in range(40)]
+    shard = {"lang": ["en"], "terms": [["ape", "bee"]], "term": [[0, 1, 1]], "source": [["s00", "s00", "s07"]], "n": [[3, 1, 5]]}
+    batch = pa.RecordBatch.from_pydict(shard | {"sources": [sources], "totals": [[4] + [0] * 6 + [5] + [0] * 32], "n_terms": [2]})
+    (found,) = _compare(200, 1 << 20)(iter([batch]))
+    assert found["source"].to_pylist() == sources
+    assert all(len(x) == 40 for x in found["distances"].to_pylist())
