@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glint.llm.bitmap import broadcast_bitmap, may_hold
+from glint.llm.bitmap import broadcast_bitmap, drop_documents, may_hold
 from glint.llm.tables import read_text_table
 from glint.llm.words import ALPHANUMERIC, TextChunk, Words, mix, split_words, text_chunks, windows
 
@@ -192,4 +192,4 @@ def benchmark_hits_of_documents(spark: SparkSession, root: str) -> DataFrame:
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents without a benchmark passage. Documents with the same id share one fate."""
     found = find_benchmark_passages(docs, read_text_table(spark, root, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return drop_documents(docs, found.where("n_hit > 0"))
