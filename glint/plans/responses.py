@@ -40,8 +40,10 @@ def join_service_hits_to_images(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_service_to_exact(spark: SparkSession, root: str) -> DataFrame:
     """Agreement of the service's keys with exact search, per request answered by both."""
-    exact = search_batch_hits(spark, root)
     service = rs.hits(read_table(spark, root, "search_responses")).select("request_id", "item_key").distinct()
+    # Written once, as it first tells which requests need an exact search.
+    service = Workspace(spark, "compare_service_to_exact").write(service, "service_keys")
+    exact = search_batch_hits(spark, root, service.select("request_id"))
     published = publish.published_vectors(
         read_table(spark, root, "image_vectors"), read_table(spark, root, "images")
     ).select("item_key", F.lit(True).alias("is_published"))

@@ -1,6 +1,7 @@
 import datetime as dt
 
 from glint.operators import responses as rs
+from glint.plans import search
 
 T0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 SCHEMA = "response_id bigint, request_id bigint, attempt int, status_code int, body string, received_at timestamp"
@@ -31,3 +32,23 @@ def test_outcomes_across_retries(spark):
     got = {r["request_id"]: (r["n_attempts"], r["outcome"], r["final_status"]) for r in rs.outcomes(requests, _responses(spark)).collect()}
     assert got == {10: (2, "answered", 200), 11: (1, "answered_empty", 200), 12: (1, "failed", 200),
                    13: (2, "answered", 200), 14: (1, "failed", 429), 15: (0, "no_response", None)}
+
+
+def test_only_wanted_requests_are_searched(spark, monkeypatch):
+    vector = [1.0] * 64
+    requests = spark.createDataFrame(
+        [(i, "gallery_images", None, vector, None, None, 1, None, None) for i in range(5)],
+        "request_id long, index_name string, query_text string, query_vector array<float>, query_image binary, "
+        "columns array<string>, num_results int, filters_json string, requested_at timestamp",
+    )
+    indexes = spark.createDataFrame(
+        [("gallery_images", "self_managed_sync", "item_key", "embedding", 64, "cosine", "vis-enc-64a")],
+        "index_name string, kind string, key_column string, vector_column string, dimension int, metric string, encoder_id string",
+    )
+    corpus = spark.createDataFrame([(9, vector, 8.0, 1, "train")], "key long, vec array<float>, norm double, label long, split string")
+    monkeypatch.setattr(search, "_requests", lambda *_: (requests, indexes))
+    monkeypatch.setattr(search, "_search_corpus", lambda *_: corpus)
+    wanted = spark.createDataFrame([(1,), (3,), (3,), (8,)], "request_id long")
+    found = search.search_batch_hits(spark, "", wanted).collect()
+    assert sorted((r.request_id, r.item_key) for r in found) == [(1, 9), (3, 9)]
+    assert search.search_batch_hits(spark, "").count() == 5
