@@ -28,7 +28,8 @@ def service_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def join_service_hits_to_images(spark: SparkSession, root: str) -> DataFrame:
     """Service hits with their image record and class name; hits without an image are dropped, ranks kept."""
-    hits = rs.hits(read_table(spark, root, "search_responses"))
+    # Written hits have a known size. Spark takes them for as few as the responses otherwise and sends all to each task.
+    hits = Workspace(spark, "join_service_hits_to_images").write(rs.hits(read_table(spark, root, "search_responses")), "hits")
     images = read_table(spark, root, "images").select(
         F.col("image_id").alias("item_key"), "label", "split", im.md5_or_null("image").alias("image_md5")
     ).distinct()

@@ -1,7 +1,10 @@
 import datetime as dt
+import json
+import random
+import re
 
 from glint.operators import responses as rs
-from glint.plans import search
+from glint.plans import responses, search
 
 T0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 SCHEMA = "response_id bigint, request_id bigint, attempt int, status_code int, body string, received_at timestamp"
@@ -52,3 +55,25 @@ def test_only_wanted_requests_are_searched(spark, monkeypatch):
     found = search.search_batch_hits(spark, "", wanted).collect()
     assert sorted((r.request_id, r.item_key) for r in found) == [(1, 9), (3, 9)]
     assert search.search_batch_hits(spark, "").count() == 5
+
+
+def test_many_hits_of_few_responses_are_not_sent_whole(spark, monkeypatch, capsys):
+    pick = random.Random(1)
+    # Made-up service answers with 200 hits each.
+    body = lambda: json.dumps({"result": {"data_array": [[pick.randrange(3000), pick.random()] for _ in range(200)]}})
+    tables = {
+        "search_responses": spark.createDataFrame([(i, i, 1, 200, body(), T0) for i in range(100)], SCHEMA),
+        "images": spark.createDataFrame([(i, 1, "train", bytearray(b"x%d" % i)) for i in range(3000)], "image_id long, label long, split string, image binary"),
+        "label_names": spark.createDataFrame([(1, "one")], "label long, class_name string"),
+    }
+    monkeypatch.setattr(responses, "read_table", lambda spark, root, name: tables[name])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        joined = responses.join_service_hits_to_images(spark, "")
+        assert len(joined.collect()) == 20000
+        joined.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    sent = re.findall(r"BroadcastQueryStage.*rowCount=([^)]*)\)", capsys.readouterr().out)
+    assert all(float(n) < 100 for n in sent), sent
