@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from glint.operators import blocked
 from glint.operators import cells as cl
@@ -208,3 +209,20 @@ def test_hits_are_ordered_by_query_score_and_key(n_queries):
     score = rng.choice([-1.5, -1e-300, -0.0, 0.0, 0.3, np.nextafter(0.3, 1), 0.7, 2.0], 4000)
     assert (blocked._order(query, key, score) == np.lexsort((key, -score, query))).all()
     assert len(blocked._order(query[:0], key[:0], score[:0])) == 0
+
+
+def test_queries_for_many_hits_are_cut_into_more_blocks(spark, monkeypatch):
+    corpus, vecs, rows = _corpus(spark)
+    corpus = corpus.withColumn("cell", F.lit(0))
+    queries = corpus.selectExpr("key as qid", "vec as qvec", "100 as k", "'cosine' as metric", "cast(null as string) as filters_json")
+    search = lambda: sorted(map(tuple, cl.ivf_search(queries, corpus, [[1.0] * len(vecs[0])], 1).collect()))
+    blocks, asked, before = blocked.cogroup_top_k, [], search()
+
+    def watched(left, *others):
+        asked.extend(r["sum(k)"] for r in left.groupBy("_cell", "_qs", "_cs").agg(F.sum("k")).collect())
+        return blocks(left, *others)
+
+    monkeypatch.setattr(blocked, "cogroup_top_k", watched)
+    monkeypatch.setattr(blocked, "BLOCK_HITS", 1000)
+    assert search() == before
+    assert sum(asked) == 100 * len(rows) and max(asked) < 3000
